@@ -38,3 +38,14 @@ def parse_date_any(c: Column | str, formats: tuple[str, ...] = DIAGNOSIS_DATE_FO
     """
     c = _col(c)
     return F.coalesce(*[F.to_date(F.try_to_timestamp(c, F.lit(f))) for f in formats])
+
+
+def time_literal(value) -> Column:
+    """A timestamp literal read in the session zone.
+
+    Takes text (``yyyy-MM-dd HH:mm:ss[.ffffff]``) or a zone-less datetime;
+    going through text keeps the Python process's own zone out of it.
+    """
+    if not isinstance(value, str):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.to_timestamp(F.lit(value))

@@ -10,7 +10,6 @@ nullable, as the change-feed record requires.
 from __future__ import annotations
 
 import json
-import struct
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,67 +49,85 @@ def native_avro_available(spark: SparkSession) -> bool:
 
 # --- the binary encoding ------------------------------------------------------------
 
-def _varint(n: int) -> bytes:
-    z = (n << 1) ^ (n >> 63)
-    z &= (1 << 64) - 1
-    out = bytearray()
-    while z >= 0x80:
-        out.append((z & 0x7F) | 0x80)
-        z >>= 7
-    out.append(z)
-    return bytes(out)
-
-
-def _encode_value(kind: str, v) -> bytes:
-    if kind in ("int", "long"):
-        return _varint(int(v))
-    if kind == "string":
-        b = str(v).encode("utf-8")
-        return _varint(len(b)) + b
-    if kind == "float":
-        return struct.pack("<f", float(v))
-    if kind == "double":
-        return struct.pack("<d", float(v))
-    if kind == "boolean":
+def _codec(kinds: list[str]):
+    """Row encoder and decoder for one record layout.
+
+    Built inside a function so the pandas UDFs carry them by value: Python
+    workers need nothing but the standard library.
+    """
+    import struct
+
+    def varint(n: int) -> bytes:
+        z = ((n << 1) ^ (n >> 63)) & ((1 << 64) - 1)
+        out = bytearray()
+        while z >= 0x80:
+            out.append((z & 0x7F) | 0x80)
+            z >>= 7
+        out.append(z)
+        return bytes(out)
+
+    def encode_value(kind: str, v) -> bytes:
+        if kind in ("int", "long"):
+            return varint(int(v))
+        if kind == "string":
+            b = str(v).encode("utf-8")
+            return varint(len(b)) + b
+        if kind == "float":
+            return struct.pack("<f", float(v))
+        if kind == "double":
+            return struct.pack("<d", float(v))
         return b"\x01" if v else b"\x00"
-    raise TypeError(kind)
-
-
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = result = 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise ValueError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if b < 0x80:
-            break
-        shift += 7
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _decode_value(kind: str, buf: bytes, pos: int):
-    if kind in ("int", "long"):
-        v, pos = _read_varint(buf, pos)
-        if kind == "int" and not -(1 << 31) <= v < (1 << 31):
-            raise ValueError("int out of range")
-        return v, pos
-    if kind == "string":
-        n, pos = _read_varint(buf, pos)
-        if n < 0 or pos + n > len(buf):
-            raise ValueError("truncated string")
-        return buf[pos:pos + n].decode("utf-8"), pos + n
-    if kind in ("float", "double"):
-        size = 4 if kind == "float" else 8
-        if pos + size > len(buf):
-            raise ValueError("truncated number")
-        return struct.unpack("<f" if kind == "float" else "<d", buf[pos:pos + size])[0], pos + size
-    if kind == "boolean":
+
+    def read_varint(buf: bytes, pos: int) -> tuple[int, int]:
+        shift = result = 0
+        while True:
+            if pos >= len(buf) or shift > 63:
+                raise ValueError("truncated varint")
+            b = buf[pos]
+            pos += 1
+            result |= (b & 0x7F) << shift
+            if b < 0x80:
+                return (result >> 1) ^ -(result & 1), pos
+            shift += 7
+
+    def decode_value(kind: str, buf: bytes, pos: int):
+        if kind in ("int", "long"):
+            v, pos = read_varint(buf, pos)
+            if kind == "int" and not -(1 << 31) <= v < (1 << 31):
+                raise ValueError("int out of range")
+            return v, pos
+        if kind == "string":
+            n, pos = read_varint(buf, pos)
+            if n < 0 or pos + n > len(buf):
+                raise ValueError("truncated string")
+            return buf[pos:pos + n].decode("utf-8"), pos + n
+        if kind in ("float", "double"):
+            size = 4 if kind == "float" else 8
+            if pos + size > len(buf):
+                raise ValueError("truncated number")
+            fmt = "<f" if kind == "float" else "<d"
+            return struct.unpack(fmt, buf[pos:pos + size])[0], pos + size
         if pos >= len(buf) or buf[pos] > 1:
             raise ValueError("bad boolean")
         return bool(buf[pos]), pos + 1
-    raise TypeError(kind)
+
+    def encode_row(row) -> bytes:
+        return b"".join(encode_value(k, v) for k, v in zip(kinds, row))
+
+    def decode_row(buf):
+        """The record's values, or None when ``buf`` is not exactly one."""
+        if buf is None:
+            return None
+        buf, pos, rec = bytes(buf), 0, []
+        try:
+            for k in kinds:
+                v, pos = decode_value(k, buf, pos)
+                rec.append(v)
+        except (ValueError, UnicodeDecodeError, struct.error):
+            return None
+        return rec if pos == len(buf) else None
+
+    return encode_row, decode_row
 
 
 def _kinds(schema: T.StructType) -> list[str]:
@@ -123,14 +140,13 @@ def to_avro_value(record: Column, schema: T.StructType) -> Column:
     if spark is not None and native_avro_available(spark):
         from pyspark.sql.avro.functions import to_avro
         return to_avro(record, avro_schema(schema))
-    kinds = _kinds(schema)
+    encode_row, _ = _codec(_kinds(schema))
     names = [f.name for f in schema.fields]
 
     @F.pandas_udf(T.BinaryType())
     def encode(batch: pd.DataFrame) -> pd.Series:
         columns = [batch[n].tolist() for n in names]
-        return pd.Series([b"".join(_encode_value(k, v) for k, v in zip(kinds, row))
-                          for row in zip(*columns)], dtype=object)
+        return pd.Series([encode_row(row) for row in zip(*columns)], dtype=object)
 
     return encode(record)
 
@@ -143,29 +159,20 @@ def from_avro_value(value: Column, schema: T.StructType) -> Column:
         from pyspark.sql.avro.functions import from_avro
         return from_avro(value, avro_schema(schema), {"mode": "PERMISSIVE"})
     kinds = _kinds(schema)
+    _, decode_row = _codec(kinds)
     names = [f.name for f in schema.fields]
+    integral = [n for n, k in zip(names, kinds) if k in ("int", "long")]
     out_schema = T.StructType(list(schema.fields) + [T.StructField("_ok", T.BooleanType())])
 
     @F.pandas_udf(out_schema)
     def decode(values: pd.Series) -> pd.DataFrame:
         rows = []
         for buf in values.tolist():
-            try:
-                if buf is None:
-                    raise ValueError("null value")
-                pos, rec = 0, []
-                for k in kinds:
-                    v, pos = _decode_value(k, bytes(buf), pos)
-                    rec.append(v)
-                if pos != len(buf):
-                    raise ValueError("trailing bytes")
-                rows.append(rec + [True])
-            except (ValueError, UnicodeDecodeError, struct.error):
-                rows.append([None] * len(kinds) + [False])
+            rec = decode_row(buf)
+            rows.append([None] * len(names) + [False] if rec is None else rec + [True])
         frame = pd.DataFrame(rows, columns=names + ["_ok"])
-        for n, k in zip(names, kinds):
-            if k in ("int", "long"):
-                frame[n] = frame[n].astype("Int64")
+        for n in integral:
+            frame[n] = frame[n].astype("Int64")
         return frame
 
     decoded = decode(value)

@@ -1,0 +1,60 @@
+"""Which rows an event-time watermark drops, computed in batch.
+
+A streaming watermark trails the greatest event time seen so far by a
+delay, and stateful operators drop rows whose event time is at or before
+it.  Spark advances it once per micro-batch; here it is advanced after
+every row in arrival order, the finest batching, so the flagged rows are
+those late under any batching.  The running maximum is computed per input
+split plus one small row per split for the splits before it, so no task
+sees more than one split.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_arrival_order(df: DataFrame) -> DataFrame:
+    """Tag rows with ``_part`` (input split) and ``_seq`` (position in
+    arrival order).  Call directly on a scan, before any shuffle."""
+    return df.select("*", F.spark_partition_id().alias("_part"),
+                     F.monotonically_increasing_id().alias("_seq"))
+
+
+def flag_late_rows(tagged: DataFrame, event_time: Column | str, delay: dt.timedelta) -> DataFrame:
+    """Add ``watermark`` (greatest earlier event time minus ``delay``) and
+    ``late`` (event time at or before it) to rows tagged by
+    ``with_arrival_order``.  Rows with a NULL time are never late."""
+    ts = F.col(event_time) if isinstance(event_time, str) else event_time
+    rows = tagged.withColumn("_t", ts)
+    split_max = (rows.groupBy("_part").agg(F.max("_t").alias("_split_max"))
+                 .withColumn("_before", F.max("_split_max").over(
+                     Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+                 .select("_part", "_before"))
+    running = F.max("_t").over(Window.partitionBy("_part").orderBy("_seq")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    flagged = (rows.withColumn("_run", running)
+               .join(F.broadcast(split_max), "_part")
+               .withColumn("watermark", F.greatest("_run", "_before") - F.lit(delay)))
+    return (flagged.withColumn("late", F.coalesce(F.col("_t") <= F.col("watermark"), F.lit(False)))
+            .drop("_t", "_run", "_before"))
+
+
+def drop_late_rows(tagged: DataFrame, event_time: Column | str, delay: dt.timedelta) -> DataFrame:
+    """The rows a watermark with ``delay`` keeps."""
+    return (flag_late_rows(tagged, event_time, delay).where(~F.col("late"))
+            .drop("late", "watermark", "_part", "_seq"))
+
+
+def lateness_summary(tagged: DataFrame, event_time: Column | str, delay: dt.timedelta,
+                     name: str) -> DataFrame:
+    """One row: ``stream, delay_seconds, rows, late_rows, kept_rows``."""
+    f = flag_late_rows(tagged, event_time, delay)
+    return f.agg(F.lit(name).alias("stream"),
+                 F.lit(int(delay.total_seconds())).cast("bigint").alias("delay_seconds"),
+                 F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(F.col("late"), 1)).alias("late_rows")).withColumn(
+        "kept_rows", F.col("rows") - F.col("late_rows"))

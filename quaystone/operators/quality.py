@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaystone.functions.time import time_literal
 from quaystone.operators.ranking import previous_integer
 
 
@@ -31,13 +32,13 @@ def _grouped_counts(left: DataFrame, right: DataFrame, group_by: Sequence[str],
         F.sum("_l").cast("bigint").alias(left_name), F.sum("_r").cast("bigint").alias(right_name))
 
 
-def check_recency(df: DataFrame, field: str, as_of: dt.datetime, interval: dt.timedelta,
+def check_recency(df: DataFrame, field: str, as_of: dt.datetime | str, interval: dt.timedelta,
                   group_by: Sequence[str] = ()) -> DataFrame:
     """Groups whose newest ``field`` is before ``as_of - interval``, or
     that have no value; ``group_by`` columns then ``newest``.  An empty table
     yields nothing."""
     newest = df.groupBy(*[_q(c) for c in group_by]).agg(F.max(_q(field)).alias("newest"))
-    cutoff = F.lit(as_of - interval).cast("timestamp")
+    cutoff = time_literal(as_of) - F.lit(interval)
     return newest.where(F.col("newest").isNull() | (F.col("newest") < cutoff))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quaystone.functions.time import time_literal
 from quaystone.operators.ranking import global_row_number
 
 
@@ -46,10 +47,10 @@ def filter_null_keys(df: DataFrame, *keys: str) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def filter_not_after(df: DataFrame, ts: str, as_of: dt.datetime,
+def filter_not_after(df: DataFrame, ts: str, as_of: dt.datetime | str,
                      lag: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Keep rows whose ``ts`` is at or before ``as_of - lag``; NULL times go."""
-    cutoff = F.lit(as_of - lag).cast("timestamp")
+    cutoff = time_literal(as_of) - F.lit(lag)
     return df.where(_quoted(ts) <= cutoff)
 
 

@@ -68,5 +68,6 @@ DIAGNOSIS_CODE = _schema(("diagnosis_code", S), ("disease", S), ("treatment", S)
 # Messages in transit.
 KEYED_MESSAGE = _schema(("key", B), ("value", B), ("topic", S), ("partition", I),
                         ("offset", L), ("timestamp", TS))
+PUBLISHED_MESSAGE = _schema(("key", B), ("value", B), ("topic", S))
 ENVELOPE = _schema(("key", B), ("data", B), ("event_timestamp", TS),
                    ("attributes", T.MapType(S, T.ArrayType(B, True), True)))
