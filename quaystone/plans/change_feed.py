@@ -147,15 +147,17 @@ def advance_cursor(spark: SparkSession, tables_dir: str, cursor: str = DEFAULT_C
     return next_cursor(_changes(spark, tables_dir), "last_update", cursor)
 
 
-# Replica tie-break: newest change, then greater price (NULL lowest), then
-# smaller name and smaller category (NULL first).
-REPLICA_ORDER = [F.col("last_update").desc(), F.col("price").desc_nulls_last(),
-                 F.col("name").asc_nulls_first(), F.col("category").asc_nulls_first()]
+def replica_order() -> list:
+    """Replica tie-break: newest change, then greater price (NULL lowest),
+    then smaller name and smaller category (NULL first)."""
+    return [F.col("last_update").desc(), F.col("price").desc_nulls_last(),
+            F.col("name").asc_nulls_first(), F.col("category").asc_nulls_first()]
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per id: its winning version under ``REPLICA_ORDER``."""
-    return deduplicate_ordered(rows.where(F.col("last_update").isNotNull()), ["id"], REPLICA_ORDER)
+    """One row per id: its winning version under ``replica_order``."""
+    return deduplicate_ordered(rows.where(F.col("last_update").isNotNull()), ["id"],
+                               replica_order())
 
 
 def upsert_replica(spark: SparkSession, source: DataFrame, table: str, state_path: str,
