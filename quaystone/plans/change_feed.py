@@ -186,9 +186,15 @@ def _replica(spark: SparkSession, table: str, output_root: str) -> DataFrame:
 
 
 def product_replica_upsert(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                           table: str = "change_feed.product_replica") -> DataFrame:
+                           table: str | None = None) -> DataFrame:
+    """Upsert the changes since the replica's cursor and return the replica.
+
+    Without ``output_root`` and ``table`` the run builds a replica of its
+    own from an empty start, in a fresh folder and table.
+    """
     root = output_root or fresh_dir(spark, "product_replica")
-    return upsert_replica(spark, _changes(spark, tables_dir), table, f"{root}/state", root)
+    name = table or f"change_feed.product_replica_{root.rstrip('/').rsplit('/', 1)[-1]}"
+    return upsert_replica(spark, _changes(spark, tables_dir), name, f"{root}/state", root)
 
 
 def deduplicate_latest_change(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
               timestamp_format: str = TEXT_TIME_MICROS) -> None:
     """CSV with a header.  NULL is an empty field, '' is written quoted,
-    and fields holding separators, quotes or newlines are quoted."""
+    fields holding separators, quotes or newlines are quoted, and leading or
+    trailing spaces are kept."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", timestamp_format).csv(path))
 
 

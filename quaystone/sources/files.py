@@ -49,6 +49,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     NULL; quoted fields may span lines."""
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
             .option("escape", '"').option("timestampFormat", timestamp_format)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").csv(path))
 
 
