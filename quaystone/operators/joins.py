@@ -31,29 +31,42 @@ def _row_bytes(df: DataFrame) -> Column:
     return total
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows and about
-    ``max_bytes`` bytes, else ``df`` unchanged.
+def _probe(df: DataFrame, max_rows: int, tag: int) -> DataFrame:
+    return (df.limit(max_rows + 1)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+            .select(F.lit(tag).alias("side"), "n", "b"))
+
+
+def broadcast_sides_if_small(*sides: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                             max_bytes: int = BROADCAST_MAX_BYTES) -> list[DataFrame]:
+    """Each side wrapped in ``F.broadcast`` when it has at most ``max_rows``
+    rows and about ``max_bytes`` bytes, else returned unchanged.
 
-    The check reads at most ``max_rows + 1`` rows of the (already projected)
-    side in one small job, so its cost is bounded whatever the side's size.
+    All sides are measured by one small job that reads at most
+    ``max_rows + 1`` rows of each (already projected) side, so the check
+    costs the same whatever the sides' size; beyond the bound the join is a
+    shuffle join.
     """
-    probe = (df.limit(max_rows + 1)
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
-             .first())
-    rows, size = probe["n"], probe["b"] or 0
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    probes = _probe(sides[0], max_rows, 0)
+    for i, side in enumerate(sides[1:], start=1):
+        probes = probes.unionByName(_probe(side, max_rows, i))
+    sizes = {r["side"]: (r["n"], r["b"] or 0) for r in probes.collect()}
+    return [F.broadcast(side) if sizes[i][0] <= max_rows and sizes[i][1] <= max_bytes else side
+            for i, side in enumerate(sides)]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when it is within the bounds, else ``df``."""
+    return broadcast_sides_if_small(df, max_rows=max_rows, max_bytes=max_bytes)[0]
 
 
 def star_join(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales joined (inner) to their product and store; sales with a NULL
     or unknown key drop out.  Output: the nine view columns, no foreign keys.
     """
-    p = broadcast_if_small(products.select("product_id", "name", "category"))
-    s = broadcast_if_small(stores.select("store_id", "location", "size", "manager"))
+    p, s = broadcast_sides_if_small(products.select("product_id", "name", "category"),
+                                    stores.select("store_id", "location", "size", "manager"))
     joined = sales.join(p, "product_id", "inner").join(s, "store_id", "inner")
     return joined.select("transaction_id", "quantity", "unit_price", "timestamp", "name",
                          "category", "location", "size", "manager")

@@ -232,10 +232,11 @@ def flight_messages_publish(spark: SparkSession, tables_dir: str,
             (PAYMENTS_TOPIC, payment_messages(read_table(spark, tables_dir, "payments")),
              PAYMENT_CONTRACT)):
         checked = msgs.withColumn("_reason", contract_violation(F.col("value").cast("string"),
-                                                                contract))
+                                                                contract)).persist()
         publish(checked.where(F.col("_reason").isNull()).select("key", "value"), topic, topics)
         (checked.where(F.col("_reason").isNotNull())
          .write.mode("append").parquet(f"{root}/rejects/{topic}"))
+        checked.unpersist()
     return spark.read.schema("key binary, value binary, topic string").parquet(
         topic_path(topics, BOOKINGS_TOPIC), topic_path(topics, PAYMENTS_TOPIC)).select(
         "topic", "key", "value")
