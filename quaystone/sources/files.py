@@ -70,6 +70,9 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     reader = spark.readStream.schema(schema).format(fmt)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    else:
+        # Arrivals may land in nested folders; they are records, not partitions.
+        reader = reader.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
