@@ -154,28 +154,66 @@ def decode_envelope(df: DataFrame, fields: Sequence[tuple[str, str, str]],
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def _type_ok(type_name: Column, kind: str) -> Column:
+    ok = (type_name == "STRING") if kind == "string" else type_name.rlike(_NUMBER_TYPES)
+    return F.coalesce(ok, F.lit(False))
+
+
+def _reason(is_object: Column, keys: Column, types: Mapping[str, Column],
+            contract: Mapping[str, str]) -> Column:
+    allowed = F.array(*[F.lit(k) for k in contract])
+    unknown = F.array_except(keys, allowed)
+    bad = [F.when(F.array_contains(keys, F.lit(prop)) & ~_type_ok(types[prop], kind), F.lit(prop))
+           for prop, kind in contract.items()]
+    wrong = F.array_compact(F.array(*bad))
+    return (F.when(~is_object | keys.isNull(), F.lit("not a JSON object"))
+            .when(F.size(unknown) > 0,
+                  F.concat(F.lit("unknown properties: "), F.array_join(F.array_sort(unknown), ",")))
+            .when(F.size(wrong) > 0, F.concat(F.lit("wrong type: "), F.array_join(wrong, ","))))
+
+
 def contract_violation(text: Column, contract: Mapping[str, str]) -> Column:
     """Reason text a JSON document breaks ``contract``, NULL when it meets it.
 
     ``contract`` maps each allowed property to ``string`` or ``number``; no
     property is required.  A document that is not a JSON object, has an
     unknown property, or has a property of another type (NULL included) is
-    rejected.
+    rejected.  For many rows prefer ``with_contract_check``, which parses
+    each document once.
     """
     parsed = F.try_parse_json(text)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    keys = F.json_object_keys(text)
-    allowed = F.array(*[F.lit(k) for k in contract])
-    unknown = F.array_except(keys, allowed)
-    bad = []
-    for prop, kind in contract.items():
-        t = F.schema_of_variant(F.try_variant_get(parsed, f"$['{prop}']", "variant"))
-        ok = (t == "STRING") if kind == "string" else t.rlike(_NUMBER_TYPES)
-        present = F.array_contains(keys, F.lit(prop))
-        bad.append(F.when(present & ~F.coalesce(ok, F.lit(False)), F.lit(prop)))
-    wrong = F.array_compact(F.array(*bad))
-    return (F.when(~is_object | keys.isNull(), F.lit("not a JSON object"))
-            .when(F.size(unknown) > 0,
-                  F.concat(F.lit("unknown properties: "), F.array_join(F.array_sort(unknown), ",")))
-            .when(F.size(wrong) > 0,
-                  F.concat(F.lit("wrong type: "), F.array_join(wrong, ","))))
+    types = {p: F.schema_of_variant(F.try_variant_get(parsed, f"$['{p}']", "variant"))
+             for p in contract}
+    return _reason(is_object, F.json_object_keys(text), types, contract)
+
+
+def with_contract_check(df: DataFrame, text: Column, contracts: Mapping[str, Mapping[str, str]],
+                        selector: Column | None = None, out: str = "reason") -> DataFrame:
+    """Add ``out``: why each row's JSON document breaks its contract, NULL
+    when it meets it (rules as in ``contract_violation``).
+
+    ``contracts`` names one contract per kind of document and ``selector``
+    gives each row's kind (with one contract it may be omitted; rows of no
+    known kind are rejected).  Each document is parsed once: the parse, the
+    key list and the property types are separate projections, so no branch
+    of the reason re-parses the text.
+    """
+    props = sorted({p for c in contracts.values() for p in c})
+    staged = df.withColumn("_jv", F.try_parse_json(text)).withColumn(
+        "_jk", F.json_object_keys(text))
+    typed = staged.select(
+        "*", F.coalesce(F.schema_of_variant("_jv").startswith("OBJECT"), F.lit(False)).alias("_jo"),
+        *[F.schema_of_variant(F.try_variant_get("_jv", f"$['{p}']", "variant")).alias(f"_jt_{i}")
+          for i, p in enumerate(props)])
+    types = {p: F.col(f"_jt_{i}") for i, p in enumerate(props)}
+    reasons = {name: _reason(F.col("_jo"), F.col("_jk"), types, c) for name, c in contracts.items()}
+    if selector is None and len(contracts) == 1:
+        reason = next(iter(reasons.values()))
+    else:
+        reason = None
+        for name, r in reasons.items():
+            reason = F.when(selector == name, r) if reason is None else reason.when(selector == name, r)
+        reason = reason.otherwise(F.lit("no contract"))
+    return typed.withColumn(out, reason).drop("_jv", "_jk", "_jo",
+                                              *[f"_jt_{i}" for i in range(len(props))])

@@ -17,7 +17,7 @@ from quaystone import schemas
 from quaystone.functions.numeric import equal_width_bucket
 from quaystone.functions.time import parse_time
 from quaystone.operators.joins import first_at_or_after, join_after
-from quaystone.operators.messages import (contract_violation,
+from quaystone.operators.messages import (with_contract_check,
                                           encode_envelope, encode_json_messages,
                                           frame_payload, json_fields, strip_schema_header)
 from quaystone.session import ensure_utc, fresh_dir
@@ -108,12 +108,13 @@ def strip_schema_header_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_messages(messages: DataFrame) -> DataFrame:
     """``topic, partition, offset, valid, reason`` for every message, after
     removing schema headers; each topic has its own contract."""
-    text = frame_payload("value").cast("string")
-    reason = (F.when(F.col("topic") == BOOKINGS_TOPIC, contract_violation(text, BOOKING_CONTRACT))
-              .when(F.col("topic") == PAYMENTS_TOPIC, contract_violation(text, PAYMENT_CONTRACT))
-              .otherwise(F.lit("unknown topic")))
-    return messages.select("topic", "partition", "offset", reason.alias("reason")).select(
-        "topic", "partition", "offset", F.col("reason").isNull().alias("valid"), "reason")
+    checked = with_contract_check(
+        messages.select("topic", "partition", "offset",
+                        frame_payload("value").cast("string").alias("_text")),
+        F.col("_text"), {BOOKINGS_TOPIC: BOOKING_CONTRACT, PAYMENTS_TOPIC: PAYMENT_CONTRACT},
+        F.col("topic"))
+    return checked.select("topic", "partition", "offset", F.col("reason").isNull().alias("valid"),
+                          "reason")
 
 
 def validate_json_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,8 +232,8 @@ def flight_messages_publish(spark: SparkSession, tables_dir: str,
              BOOKING_CONTRACT),
             (PAYMENTS_TOPIC, payment_messages(read_table(spark, tables_dir, "payments")),
              PAYMENT_CONTRACT)):
-        checked = msgs.withColumn("_reason", contract_violation(F.col("value").cast("string"),
-                                                                contract)).persist()
+        checked = with_contract_check(msgs, F.col("value").cast("string"), {topic: contract},
+                                      out="_reason").persist()
         publish(checked.where(F.col("_reason").isNull()).select("key", "value"), topic, topics)
         (checked.where(F.col("_reason").isNotNull())
          .write.mode("append").parquet(f"{root}/rejects/{topic}"))

@@ -28,6 +28,22 @@ def _spark_schema(schema: T.StructType | str) -> T.StructType | str:
     return re.sub(r"(?i)\b(var)?char\(\d+\)", "string", schema)
 
 
+def _ensure_namespace(spark: SparkSession, table: str) -> None:
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+
+
+def _new_location(location_root: str, table: str) -> str:
+    return f"{location_root.rstrip('/')}/{table}/load-{uuid.uuid4().hex}"
+
+
+def _column_names(schema: T.StructType | str) -> list[str]:
+    if isinstance(schema, T.StructType):
+        return schema.names
+    # Split on commas outside parentheses, so DECIMAL(5,2) stays whole.
+    return [part.strip().split()[0].strip("`") for part in re.split(r",(?![^()]*\))", schema)]
+
+
 def ensure_table(spark: SparkSession, table: str, schema: T.StructType | str,
                  location_root: str) -> None:
     """Create the namespace and the typed table if they are missing.
@@ -35,11 +51,10 @@ def ensure_table(spark: SparkSession, table: str, schema: T.StructType | str,
     ``schema`` may be DDL text to declare types such as ``VARCHAR(50)``.
     A new table starts empty at its own folder under ``location_root``.
     """
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+    _ensure_namespace(spark, table)
     if spark.catalog.tableExists(table):
         return
-    location = f"{location_root.rstrip('/')}/{table}/load-{uuid.uuid4().hex}"
+    location = _new_location(location_root, table)
     spark.createDataFrame([], _spark_schema(schema)).write.parquet(location)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet "
               f"LOCATION '{location}'")
@@ -49,15 +64,21 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, schema: T.Stru
                   location_root: str) -> DataFrame:
     """Replace the contents of ``table`` with ``df`` and return the table.
 
-    The columns of ``df`` are written in the table's order; nothing from
-    earlier loads remains visible.
+    Creates the namespace and the typed table on first use.  The columns of
+    ``df`` are written in the table's order; nothing from earlier loads
+    remains visible.
     """
-    ensure_table(spark, table, schema, location_root)
-    columns = spark.table(table).columns
-    location = f"{location_root.rstrip('/')}/{table}/load-{uuid.uuid4().hex}"
+    _ensure_namespace(spark, table)
+    exists = spark.catalog.tableExists(table)
+    columns = spark.table(table).columns if exists else _column_names(schema)
+    location = _new_location(location_root, table)
     df.select(*[f"`{c}`" for c in columns]).write.parquet(location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet "
+                  f"LOCATION '{location}'")
     return spark.table(table)
 
 
