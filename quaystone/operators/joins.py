@@ -118,24 +118,20 @@ def first_at_or_after(events: DataFrame, candidates: DataFrame, key: str, event_
     ``values`` maps output names to expressions over ``candidate_time``
     and other candidate columns, each reduced with ``min`` over the
     candidates from the event onward (e.g. the earliest later time).  The two
-    sides are unioned and scanned once per key in time order with a running
-    window, never paired row by row.
+    sides are stacked and scanned in descending time per key with a running
+    minimum that splits a long key over several tasks; no pairs are formed.
     """
+    from quaystone.operators.ranking import running_min
     ev = events.select("*", F.col(f"`{event_time}`").alias("_t"), F.lit(0).alias("_kind"))
-    cand_cols = {name: expr for name, expr in values.items()}
     cand = candidates.select(F.col(f"`{key}`"), F.col(f"`{candidate_time}`").alias("_t"),
                              F.lit(1).alias("_kind"),
-                             *[expr.alias(f"_v_{name}") for name, expr in cand_cols.items()])
+                             *[expr.alias(f"_v_{name}") for name, expr in values.items()])
     ev_side = ev.select("*", *[F.lit(None).cast(cand.schema[f"_v_{n}"].dataType).alias(f"_v_{n}")
-                               for n in cand_cols])
-    stacked = ev_side.unionByName(cand, allowMissingColumns=True)
+                               for n in values])
+    out = ev_side.unionByName(cand, allowMissingColumns=True)
     # Descending time, candidates before events at the same instant, so the
-    # running frame of an event covers exactly the candidates at or after it.
-    w = (Window.partitionBy(f"`{key}`")
-         .orderBy(F.col("_t").desc(), F.col("_kind").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = stacked
-    for name in cand_cols:
-        out = out.withColumn(name, F.min(f"_v_{name}").over(w))
+    # running minimum at an event covers exactly the candidates at or after it.
+    order = [F.col("_t").desc(), F.col("_kind").desc()]
+    out = running_min(out, key, order, {name: f"_v_{name}" for name in values})
     out = out.where(F.col("_kind") == 0)
-    return out.drop("_t", "_kind", *[f"_v_{n}" for n in cand_cols])
+    return out.drop("_t", "_kind", *[f"_v_{n}" for n in values])

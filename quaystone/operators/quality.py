@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaystone.functions.time import time_literal
-from quaystone.operators.ranking import previous_integer
+from quaystone.operators.ranking import previous_integer, running_min
 
 
 def _q(c: str) -> Column:
@@ -151,15 +151,21 @@ def check_exclusive_ranges(df: DataFrame, lower_bound_column: str, partition_by:
     (versioned rows), a row's range runs from its value to the next greater
     value of its partition, so rows sharing a value overlap: those values are
     returned as ``partition_by, lower, upper, rows``.  Ranges are built on
-    distinct values, pre-aggregated before the window.
+    distinct values, pre-aggregated first.
     """
     parts = [_q(c) for c in partition_by]
     if upper_bound_column is None:
         values = (df.where(_q(lower_bound_column).isNotNull())
                   .groupBy(*parts, _q(lower_bound_column).alias("lower"))
                   .agg(F.count(F.lit(1)).alias("rows")))
-        w = Window.partitionBy(*parts).orderBy("lower")
-        ranged = values.withColumn("upper", F.lead("lower").over(w))
+        if len(partition_by) == 1:
+            # Next greater value per key: a running minimum in descending
+            # order, which splits a key with very many versions over tasks.
+            ranged = running_min(values, partition_by[0], [F.col("lower").desc()],
+                                 {"upper": "lower"}, include_current=False)
+        else:
+            w = Window.partitionBy(*parts).orderBy("lower")
+            ranged = values.withColumn("upper", F.lead("lower").over(w))
         return ranged.where(F.col("rows") > 1).select(*partition_by, "lower", "upper", "rows")
     lo, hi = _q(lower_bound_column), _q(upper_bound_column)
     w = Window.partitionBy(*parts).orderBy(lo, hi)

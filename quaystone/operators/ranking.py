@@ -60,3 +60,39 @@ def previous_integer(df: DataFrame, value: str, name: str = "previous",
             .join(bucket_max, "_bucket")
             .withColumn(name, F.coalesce(F.col("_lag"), F.col("_carry")))
             .drop("_bucket", "_lag", "_carry"))
+
+
+def running_min(df: DataFrame, key: str, order: list[Column], values: dict[str, str],
+                include_current: bool = True) -> DataFrame:
+    """Add one column per ``values`` item (output name -> input column): the
+    minimum of the input over the rows of the same ``key`` that come before
+    each row in ``order`` (and the row itself when ``include_current``).
+
+    The rows are range-partitioned on ``(key, order)``, so a key with very
+    many rows is split over several tasks.  Each task scans its slice of a
+    key; the minimum carried in from earlier slices of the same key comes
+    from one row per slice.  The sorted rows are checkpointed so both uses
+    of the slices see the same split.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    k = F.col(f"`{key}`")
+    tagged = (df.orderBy(k, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    end = Window.currentRow if include_current else -1
+    in_slice = Window.partitionBy("_part", k).orderBy("_seq").rowsBetween(
+        Window.unboundedPreceding, end)
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    names = list(values)
+    carry = (tagged.groupBy("_part", k)
+             .agg(*[F.min(values[n]).alias(f"_slice_{i}") for i, n in enumerate(names)])
+             .select("_part", key, *[F.min(f"_slice_{i}").over(before).alias(f"_carry_{i}")
+                                     for i in range(len(names))]))
+    out = tagged.select("*", *[F.min(values[n]).over(in_slice).alias(f"_run_{i}")
+                               for i, n in enumerate(names)])
+    out = out.join(carry, ["_part", key], "left")
+    for i, n in enumerate(names):
+        out = out.withColumn(n, F.least(f"_run_{i}", f"_carry_{i}"))
+    return out.drop("_part", "_seq", *[f"_run_{i}" for i in range(len(names))],
+                    *[f"_carry_{i}" for i in range(len(names))])

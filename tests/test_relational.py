@@ -121,3 +121,20 @@ def test_grouped_checks_keep_null_group(spark):
     assert got == sorted([(None, 2, 0, 2), ("s2", 0, 1, -1)], key=str)
     fewer = sorted(tuple(r) for r in Q.check_fewer_rows(b, a, ["store_id"]).collect())
     assert fewer == [("s1", 1, 1), ("s2", 1, 0)]
+
+
+def test_running_min_splits_hot_key(spark):
+    from quaystone.operators.ranking import running_min
+    rnd = random.Random(11)
+    rows = [("hot", i, rnd.randint(0, 10_000)) for i in range(4000)]
+    rows += [(f"k{j}", i, rnd.randint(0, 10_000)) for j in range(50) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = running_min(df, "k", [F.col("t").desc()], {"m": "v"}, include_current=False).collect()
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: -r[1])
+        best = None
+        for _, t, v in seq:
+            want[(k, t)] = best
+            best = v if best is None else min(best, v)
+    assert {(r.k, r.t): r.m for r in got} == want
