@@ -9,6 +9,8 @@ crash before the save repeats the batch rather than losing it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +195,7 @@ def product_replica_upsert(spark: SparkSession, tables_dir: str, output_root: st
     own from an empty start, in a fresh folder and table.
     """
     root = output_root or fresh_dir(spark, "product_replica")
-    name = table or f"change_feed.product_replica_{root.rstrip('/').rsplit('/', 1)[-1]}"
+    name = table or f"change_feed.product_replica_{uuid.uuid4().hex}"
     return upsert_replica(spark, _changes(spark, tables_dir), name, f"{root}/state", root)
 
 

@@ -11,12 +11,15 @@ with their file, line and reason.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystone import schemas
 from quaystone.functions.text import ends_with_word
 from quaystone.functions.time import parse_date_any
+from quaystone.operators.lines import transform_lines
 from quaystone.operators.messages import json_fields
 from quaystone.operators.relational import lookup_enrich
 from quaystone.session import ensure_utc, fresh_dir
@@ -70,17 +73,21 @@ def loaded_diagnoses(lines: DataFrame) -> DataFrame:
 
 
 def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_root: str,
-                          rejects: str, checkpoint: str, trigger: dict | None = None) -> None:
+                          rejects: str, checkpoint: str, trigger: dict | None = None,
+                          transform: Callable[[Column], Column] | None = None) -> None:
     """Process each newly arrived file of clinical lines exactly once.
 
     ``source`` is a folder (or file) of ``file_name, line_no, line`` record
-    files.  Lines delivered twice are loaded once: within a batch by a
-    dedup, across batches by an anti join with the lines of earlier batches
-    of the same files.
+    files.  ``transform`` optionally rewrites each line first, or drops it by
+    returning NULL (see ``operators.lines``).  Lines delivered twice are
+    loaded once: within a batch by a dedup, across batches by an anti join
+    with the lines of earlier batches of the same files.
     """
     ensure_table(spark, table, schemas.PATIENT, table_root)
     data = f"{table_root}/{table}/batches"
     lines = stream_files(spark, source, schemas.CLINICAL_LINE)
+    if transform is not None:
+        lines = transform_lines(lines, transform)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch.dropDuplicates(["file_name", "line_no"]))

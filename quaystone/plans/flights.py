@@ -17,14 +17,14 @@ from quaystone import schemas
 from quaystone.functions.numeric import equal_width_bucket
 from quaystone.functions.time import parse_time
 from quaystone.operators.joins import first_at_or_after, join_after
-from quaystone.operators.messages import (with_contract_check,
-                                          encode_envelope, encode_json_messages,
+from quaystone.operators.messages import (decode_envelope, encode_envelope, encode_json_messages,
+                                          with_contract_check,
                                           frame_payload, json_fields, strip_schema_header)
 from quaystone.session import ensure_utc, fresh_dir
 from quaystone.sinks.streams import append_files
 from quaystone.sinks.topics import publish, publish_stream, topic_path
 from quaystone.sources.files import read_json_inferred, read_table, stream_files, table_path
-from quaystone.sources.topics import stream_topics
+from quaystone.sources.topics import stream_envelopes, stream_topics
 from quaystone.streaming.landing import deduplicate_events
 from quaystone.streaming.matching import FLIGHT_DELAY, MATCH_WINDOW, match_payments_stream
 from quaystone.streaming.runner import await_all
@@ -330,3 +330,45 @@ def flights_envelope_match(spark: SparkSession, tables_dir: str, output_root: st
     matched = match_payments_stream(b, p, watermarked=True)
     await_all([append_files(matched, f"{root}/matched", f"{root}/checkpoint")])
     return spark.read.schema(_matched_schema()).parquet(f"{root}/matched")
+
+
+# --- the envelope pipeline -------------------------------------------------------------------
+
+# Attribute -> column decoding of flight envelopes: (column, attribute, kind).
+BOOKING_ATTRIBUTES = (("booking_id", "booking_id", "string"), ("customer_id", "customer_id", "string"),
+                      ("flight_id", "flight_id", "string"),
+                      ("booking_time", "event_timestamp", "timestamp"),
+                      ("origin", "origin", "string"), ("destination", "destination", "string"),
+                      ("price", "price", "float"))
+PAYMENT_ATTRIBUTES = (("payment_id", "payment_id", "string"), ("booking_id", "booking_id", "string"),
+                      ("payment_time", "event_timestamp", "timestamp"),
+                      ("payment_method", "payment_method", "string"),
+                      ("payment_status", "payment_status", "string"))
+
+
+def match_flight_envelopes(spark: SparkSession, bookings_location: str, payments_location: str,
+                           output_root: str, delay: str = FLIGHT_DELAY) -> DataFrame:
+    """Read the two envelope subscriptions, decode their attributes, drop
+    rows without a booking id, watermark and deduplicate each side, and
+    append the matches to the matched-bookings table under ``output_root``."""
+    ensure_utc(spark)
+    b = decode_envelope(stream_envelopes(spark, bookings_location), BOOKING_ATTRIBUTES)
+    p = decode_envelope(stream_envelopes(spark, payments_location), PAYMENT_ATTRIBUTES)
+    b = deduplicate_events(b.where(F.col("booking_id").isNotNull()), "booking_id", "booking_time",
+                           delay)
+    p = deduplicate_events(p.where(F.col("booking_id").isNotNull()), "booking_id", "payment_time",
+                           delay)
+    matched = match_payments_stream(b, p, watermarked=True)
+    await_all([append_files(matched, f"{output_root}/matched", f"{output_root}/checkpoint")])
+    return spark.read.schema(_matched_schema()).parquet(f"{output_root}/matched")
+
+
+def flights_envelope_pipeline(spark: SparkSession, tables_dir: str,
+                              output_root: str | None = None) -> DataFrame:
+    """Publish bookings and payments as envelopes, then match them from the
+    two subscriptions: the whole envelope flow in one call."""
+    root = output_root or fresh_dir(spark, "flights_envelope_pipeline")
+    flights_envelope_publish(spark, tables_dir, f"{root}/publish")
+    topics = f"{root}/publish/topics"
+    return match_flight_envelopes(spark, topic_path(topics, "bookings"),
+                                  topic_path(topics, "payments"), f"{root}/match")

@@ -25,6 +25,14 @@ def _non_null(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def filter_period(rows: DataFrame, year: int, month: int | None = None) -> DataFrame:
+    """Rows of one year, or of one year and month."""
+    cond = F.col("year") == year
+    if month is not None:
+        cond = cond & (F.col("month") == month)
+    return rows.where(cond)
+
+
 # --- the ordered fact --------------------------------------------------------------
 
 def ordered_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +116,7 @@ def change_labels(spark: SparkSession, tables_dir: str, scale: float = 1.0) -> D
 def revenue_heatmap(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
     """For one year: unrounded mean revenue by month name and location,
     with the month number for calendar order."""
-    fact = report_sales(spark, tables_dir).where(F.col("year") == year)
+    fact = filter_period(report_sales(spark, tables_dir), year)
     return (_non_null(fact, ["month", "location"])
             .groupBy("month", "location").agg(F.avg("revenue").alias("revenue_avg"))
             .select(month_name_of_number("month").alias("month_name"),
@@ -125,8 +133,7 @@ def revenue_scale_stats(spark: SparkSession, tables_dir: str, year: int = 2024,
     """
     fact = report_sales(spark, tables_dir)
     states = avg_revenue_by_state_of(fact).select(F.lit("state").alias("kind"), "revenue_avg")
-    cats = (avg_revenue_by_category_of(fact)
-            .where((F.col("year") == year) & (F.col("month") == month))
+    cats = (filter_period(avg_revenue_by_category_of(fact), year, month)
             .select(F.lit("category").alias("kind"), "revenue_avg"))
     both = states.unionByName(cats)
     st = F.when(F.col("kind") == "state", F.col("revenue_avg"))
@@ -153,8 +160,8 @@ def top_location_by_category(spark: SparkSession, tables_dir: str, year: int = 2
     """All category means of one month, by location ascending then revenue
     descending (NULLs last) then category, numbered in that order; no
     top-k cut."""
-    month_rows = (avg_revenue_by_category_of(report_sales(spark, tables_dir))
-                  .where((F.col("year") == year) & (F.col("month") == month))
+    month_rows = (filter_period(avg_revenue_by_category_of(report_sales(spark, tables_dir)),
+                                year, month)
                   .select("location", "category", "revenue_avg"))
     order = [F.col("location").asc(), F.col("revenue_avg").desc_nulls_last(),
              F.col("category").asc()]

@@ -48,7 +48,9 @@ def build_session(app_name: str = "quaystone", master: str | None = None,
     """A session with the settings the jobs expect.
 
     Adaptive execution re-plans joins and shuffle widths at runtime and
-    splits skewed join partitions; the UI is off for batch use.
+    splits skewed join partitions; stream state lives in RocksDB, off the
+    JVM heap, so large dedup and join state does not pressure executors;
+    the UI is off for batch use.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -58,6 +60,8 @@ def build_session(app_name: str = "quaystone", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     settings.update(conf or {})

@@ -108,3 +108,29 @@ def test_stream_file_replay_reads_each_file_once(spark, scratch_dir):
     await_all([append_files(type_stock_moves(stream), f"{scratch_dir}/out", f"{scratch_dir}/ck")])
     ids = sorted(r.inventory_id for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert ids == ["I1", "I2"]
+
+
+def test_incremental_view_equals_full_refresh(spark, scratch_dir):
+    from quaystone.plans import retail_tables
+    products = spark.createDataFrame([("P1", "Lamp", "Home", 10, "S1"), ("P2", "Ball", "Toys", 3, "S2")],
+                                     schemas.PRODUCT)
+    stores = spark.createDataFrame([("W1", "Austin, TX", 100, "Ann")], schemas.STORE)
+    first = [("T1", "P1", "2024-01-01 10:00:00", 2, 10, "W1"),
+             ("T1", "P1", "2024-01-01 10:00:00", 2, 10, "W1"),
+             ("T2", "P9", "2024-01-01 11:00:00", 1, 3, "W1"),
+             (None, "P2", "2024-01-01 12:00:00", 1, 3, "W1")]
+    second = [("T1", "P1", "2024-01-01 10:00:00", 2, 10, "W1"),
+              ("T3", "P2", "2024-01-02 09:00:00", 4, 3, "W1"),
+              ("T4", "P2", "bad time", 1, 3, "W1")]
+    src = f"{scratch_dir}/sales"
+    _write_batches(spark, src, [first], schemas.SALE_RECORD)
+    view, ckpt = f"{scratch_dir}/view", f"{scratch_dir}/ckpt"
+    retail_tables.append_new_sales(spark, src, products, stores, view, ckpt)
+    _write_batches(spark, f"{src}/later", [second], schemas.SALE_RECORD)
+    retail_tables.append_new_sales(spark, src, products, stores, view, ckpt)
+    incremental = sorted(tuple(r) for r in spark.read.parquet(view).collect())
+    full = retail_tables.refresh_sales_view(
+        spark, spark.createDataFrame(first + second, schemas.SALE_RECORD), products, stores,
+        "view_test.sales", f"{scratch_dir}/full")
+    assert incremental == sorted(tuple(r) for r in full.collect())
+    assert [r[0] for r in incremental] == ["T1", "T3", "T4"]
