@@ -19,13 +19,13 @@ from quaystone.sinks.topics import topic_path
 from quaystone.sources.files import read_table, table_path
 
 
-def retail_pipeline(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+def retail_end_to_end(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                     delay: str = "1 day") -> dict[str, DataFrame]:
     """Publish sale records as envelopes, land them with the inventory
     records, materialize the joined view over the landed sales, and return
     the landed facts, the view and two reports over it."""
     ensure_utc(spark)
-    root = output_root or fresh_dir(spark, "retail_pipeline")
+    root = output_root or fresh_dir(spark, "retail_end_to_end")
     retail_envelope_publish(spark, tables_dir, f"{root}/publish")
     landed = land_retail(spark, topic_path(f"{root}/publish/topics", SALES_TOPIC),
                          table_path(tables_dir, "stock_moves"), f"{root}/landed", delay)
@@ -39,3 +39,9 @@ def retail_pipeline(spark: SparkSession, tables_dir: str, output_root: str | Non
     return {"sales": sales, "inventory": inventory, "view": view,
             "monthly_quantity_change": monthly_quantity_change_of(monthly_quantity_of(fact)),
             "avg_revenue_by_category": avg_revenue_by_category_of(fact)}
+
+
+def retail_end_to_end_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month quantity change per location, computed at the end of
+    the whole flow (publish, land, materialize, report)."""
+    return retail_end_to_end(spark, tables_dir)["monthly_quantity_change"]

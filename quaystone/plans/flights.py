@@ -332,7 +332,7 @@ def flights_envelope_match(spark: SparkSession, tables_dir: str, output_root: st
     return spark.read.schema(_matched_schema()).parquet(f"{root}/matched")
 
 
-# --- the envelope pipeline -------------------------------------------------------------------
+# --- the envelope flow -------------------------------------------------------------------
 
 # Attribute -> column decoding of flight envelopes: (column, attribute, kind).
 BOOKING_ATTRIBUTES = (("booking_id", "booking_id", "string"), ("customer_id", "customer_id", "string"),
@@ -363,11 +363,11 @@ def match_flight_envelopes(spark: SparkSession, bookings_location: str, payments
     return spark.read.schema(_matched_schema()).parquet(f"{output_root}/matched")
 
 
-def flights_envelope_pipeline(spark: SparkSession, tables_dir: str,
+def flights_via_envelopes(spark: SparkSession, tables_dir: str,
                               output_root: str | None = None) -> DataFrame:
     """Publish bookings and payments as envelopes, then match them from the
     two subscriptions: the whole envelope flow in one call."""
-    root = output_root or fresh_dir(spark, "flights_envelope_pipeline")
+    root = output_root or fresh_dir(spark, "flights_via_envelopes")
     flights_envelope_publish(spark, tables_dir, f"{root}/publish")
     topics = f"{root}/publish/topics"
     return match_flight_envelopes(spark, topic_path(topics, "bookings"),

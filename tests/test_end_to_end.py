@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from quaystone import schemas
 from quaystone.operators.lines import python_line_transform, transform_lines
-from quaystone.plans import flights, pipelines, retail_tables
+from quaystone.plans import end_to_end, flights, retail_tables
 
 
 def test_envelope_flow_equals_record_match(spark, sf001, scratch_dir):
-    via_envelopes = flights.flights_envelope_pipeline(spark, sf001, scratch_dir)
+    via_envelopes = flights.flights_via_envelopes(spark, sf001, scratch_dir)
     direct = flights.flights_envelope_match(spark, sf001)
     keys = ["booking_id", "booking_time", "payment_time"]
     a, b = via_envelopes.select(keys), direct.select(keys)
@@ -18,8 +18,8 @@ def test_envelope_flow_equals_record_match(spark, sf001, scratch_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_retail_pipeline(spark, sf001, scratch_dir):
-    out = pipelines.retail_pipeline(spark, sf001, scratch_dir)
+def test_retail_end_to_end(spark, sf001, scratch_dir):
+    out = end_to_end.retail_end_to_end(spark, sf001, scratch_dir)
     sales, view = out["sales"], out["view"]
     assert sales.groupBy("transaction_id", "timestamp").count().where("count > 1").count() == 0
     direct = retail_tables.sales_view_refresh(spark, sf001)
