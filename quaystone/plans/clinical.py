@@ -32,9 +32,15 @@ from quaystone.streaming.runner import await_all
 KEPT_DISEASE_SUFFIX = "cancer"
 UNKNOWN = "Unknown"
 
-# Patient rows as stored: one folder per micro-batch.
-BATCHED_PATIENT = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                            for f in schemas.PATIENT.fields) + ", batch_id bigint"
+# Patient rows as stored: a folder per micro-batch, then per file bucket.
+FILE_BUCKETS = 1024
+STORED_PATIENT = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                           for f in schemas.PATIENT.fields) + ", batch_id bigint, file_bucket int"
+
+
+def file_bucket(file_name: str) -> Column:
+    """Stable bucket of a file name, 0 .. FILE_BUCKETS - 1."""
+    return F.pmod(F.xxhash64(F.col(file_name)), F.lit(FILE_BUCKETS)).cast("int")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -81,33 +87,46 @@ def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_ro
     files.  ``transform`` optionally rewrites each line first, or drops it by
     returning NULL (see ``operators.lines``).  Lines delivered twice are
     loaded once: within a batch by a dedup, across batches by an anti join
-    with the lines of earlier batches of the same files.
+    with the earlier lines of the same file buckets only.  Loaded rows are
+    stored under ``batch_id=<n>/file_bucket=<b>``, so a replayed batch
+    overwrites only its own folder and the anti join reads only the buckets
+    the batch touches.
     """
     ensure_table(spark, table, schemas.PATIENT, table_root)
-    data = f"{table_root}/{table}/batches"
+    data = _batches(table_root, table)
     lines = stream_files(spark, source, schemas.CLINICAL_LINE)
     if transform is not None:
         lines = transform_lines(lines, transform)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch.dropDuplicates(["file_name", "line_no"]))
-        kept = _patients(classified)
+        classified = classify_lines(batch.dropDuplicates(["file_name", "line_no"])).persist()
+        kept = _patients(classified).withColumn("file_bucket", file_bucket("file_name"))
         if batch_id > 0:
-            earlier = (spark.read.schema(BATCHED_PATIENT).parquet(data)
-                       .where(F.col("batch_id") < batch_id).select("file_name", "line_no"))
+            # At most FILE_BUCKETS values, so the list is small by construction.
+            touched = [r[0] for r in kept.select("file_bucket").distinct().collect()]
+            earlier = (spark.read.schema(STORED_PATIENT).parquet(data)
+                       .where((F.col("batch_id") < batch_id) & F.col("file_bucket").isin(touched))
+                       .select("file_name", "line_no"))
             kept = kept.join(earlier, ["file_name", "line_no"], "left_anti")
-        kept.write.mode("overwrite").parquet(batch_folder(data, batch_id))
+        (kept.write.mode("overwrite").partitionBy("file_bucket")
+         .parquet(batch_folder(data, batch_id)))
         (classified.where(F.col("reason").isNotNull() & (F.col("reason") != "not kept"))
          .select("file_name", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(batch_folder(rejects, batch_id)))
+        classified.unpersist()
 
     await_all([append_batches(lines, checkpoint, write_batch, trigger)])
 
 
+def _batches(table_root: str, table: str) -> str:
+    return f"{table_root.rstrip('/')}/{table}/batches"
+
+
 def read_patients(spark: SparkSession, table_root: str, table: str) -> DataFrame:
-    data = f"{table_root}/{table}/batches"
+    """The loaded patient rows of ``table`` under ``table_root``."""
     try:
-        return spark.read.schema(schemas.PATIENT).parquet(data).select(*schemas.PATIENT.names)
+        return (spark.read.schema(STORED_PATIENT).parquet(_batches(table_root, table))
+                .select(*schemas.PATIENT.names))
     except AnalysisException:
         return spark.table(table)
 
