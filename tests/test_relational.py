@@ -138,3 +138,23 @@ def test_running_min_splits_hot_key(spark):
             want[(k, t)] = best
             best = v if best is None else min(best, v)
     assert {(r.k, r.t): r.m for r in got} == want
+
+
+def test_late_rows_match_per_row_watermark(spark):
+    from quaystone.operators.lateness import flag_late_rows, with_arrival_order
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    times = [base + dt.timedelta(minutes=rnd.randint(0, 600)) for _ in range(500)]
+    times[7] = None
+    # Slices keep their order, so arrival order is the list order across partitions.
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, ts timestamp")
+    assert df.rdd.getNumPartitions() > 1
+    tagged = with_arrival_order(df)
+    got = {r.i: r.late for r in flag_late_rows(tagged, "ts", dt.timedelta(minutes=30)).collect()}
+    seen, want = None, {}
+    for i, t in enumerate(times):
+        mark = None if seen is None else seen - dt.timedelta(minutes=30)
+        want[i] = bool(t is not None and mark is not None and t <= mark)
+        if t is not None:
+            seen = t if seen is None else max(seen, t)
+    assert got == want and any(want.values())
