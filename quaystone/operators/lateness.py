@@ -5,8 +5,8 @@ delay, and stateful operators drop rows whose event time is at or before
 it.  Spark advances it once per micro-batch; here it is advanced after
 every row in arrival order, the finest batching, so the flagged rows are
 those late under any batching.  The running maximum is computed per input
-split plus one small row per split for the splits before it, so no task
-sees more than one split.
+split plus one row per split for the splits before it, so no task sees
+more than one split.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaystone.operators.joins import BROADCAST_MAX_ROWS
+
 
 def with_arrival_order(df: DataFrame) -> DataFrame:
     """Tag rows with ``_part`` (input split) and ``_seq`` (position in
@@ -36,8 +38,12 @@ def flag_late_rows(tagged: DataFrame, event_time: Column | str, delay: dt.timede
                  .select("_part", "_before"))
     running = F.max("_t").over(Window.partitionBy("_part").orderBy("_seq")
                                .rowsBetween(Window.unboundedPreceding, -1))
+    # split_max has one row per input split; the split count is known from
+    # planning alone, so it bounds the broadcast without running a job.
+    splits = tagged.rdd.getNumPartitions()
+    side = F.broadcast(split_max) if splits <= BROADCAST_MAX_ROWS else split_max
     flagged = (rows.withColumn("_run", running)
-               .join(F.broadcast(split_max), "_part")
+               .join(side, "_part")
                .withColumn("watermark", F.greatest("_run", "_before") - F.lit(delay)))
     return (flagged.withColumn("late", F.coalesce(F.col("_t") <= F.col("watermark"), F.lit(False)))
             .drop("_t", "_run", "_before"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaystone.functions.time import time_literal
-from quaystone.operators.ranking import previous_integer, running_min
+from quaystone.operators.ranking import previous_value, running_min
 
 
 def _q(c: str) -> Column:
@@ -184,10 +184,11 @@ def check_exclusive_ranges(df: DataFrame, lower_bound_column: str, partition_by:
 
 def check_sequential_integers(values: DataFrame, column: str, interval: int = 1) -> DataFrame:
     """Distinct integer values whose predecessor is not ``value - interval``,
-    as ``value, previous``; the smallest value passes.  Computed in
-    fixed-width buckets (see ``previous_integer``), never on one task."""
+    as ``value, previous``; the smallest value passes.  The predecessor
+    comes from a range-partitioned numbering (see ``previous_value``),
+    never from a one-task window."""
     distinct = values.select(_q(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    with_prev = previous_integer(distinct, "value", "previous")
+    with_prev = previous_value(distinct, "value", "previous")
     return with_prev.where(F.col("previous").isNotNull()
                            & (F.col("previous") != F.col("value") - F.lit(interval)))
 

@@ -36,30 +36,24 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
                    F.lit(0)))
                .select("_part", "_offset"))
     local = F.col("_seq") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    # One row per partition of the sort: bounded by the shuffle width.
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
             .drop("_part", "_seq", "_offset"))
 
 
-def previous_integer(df: DataFrame, value: str, name: str = "previous",
-                     bucket_width: int = 1 << 20) -> DataFrame:
-    """For a column of distinct integers, add ``name``: the next smaller value.
+def previous_value(df: DataFrame, value: str, name: str = "previous") -> DataFrame:
+    """For a column of distinct values, add ``name``: the next smaller value
+    (NULL for the smallest).
 
-    Values are grouped into fixed-width buckets, so a window never holds more
-    than ``bucket_width`` values; the first value of a bucket takes the
-    largest value of the nearest earlier non-empty bucket, found on one row
-    per bucket.  NULL for the smallest value.
+    Values are numbered in a range-partitioned sort (``global_row_number``),
+    whose sampled bounds balance the partitions whatever the values'
+    spread; each value then meets its predecessor by an equi-join on the
+    row number, so no task holds more than its share of the values.
     """
-    bucket = F.floor(F.col(value) / F.lit(bucket_width)).alias("_bucket")
-    with_bucket = df.select("*", bucket)
-    in_bucket = F.lag(value).over(Window.partitionBy("_bucket").orderBy(value))
-    bucket_max = (with_bucket.groupBy("_bucket").agg(F.max(value).alias("_max"))
-                  .withColumn("_carry", F.lag("_max").over(Window.orderBy("_bucket")))
-                  .select("_bucket", "_carry"))
-    return (with_bucket.withColumn("_lag", in_bucket)
-            .join(bucket_max, "_bucket")
-            .withColumn(name, F.coalesce(F.col("_lag"), F.col("_carry")))
-            .drop("_bucket", "_lag", "_carry"))
+    ranked = global_row_number(df, [F.col(value).asc()], "_rn")
+    before = ranked.select((F.col("_rn") + 1).alias("_rn"), F.col(value).alias(name))
+    return ranked.join(before, "_rn", "left").drop("_rn")
 
 
 def running_min(df: DataFrame, key: str, order: list[Column], values: dict[str, str],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quaystone.operators import quality as Q
 from quaystone.operators import relational as R
-from quaystone.operators.ranking import global_row_number, previous_integer
+from quaystone.operators.ranking import global_row_number, previous_value
 
 
 def test_select_star_except(spark):
@@ -95,11 +95,12 @@ def test_global_row_number_matches_sort(spark):
     assert by_num == want
 
 
-def test_previous_integer_matches_brute_force(spark):
+def test_previous_value_matches_brute_force(spark):
     rnd = random.Random(3)
-    values = sorted(set(rnd.randint(0, 5_000_000) for _ in range(2000)))
-    df = spark.createDataFrame([(v,) for v in values], "v long")
-    got = {r.v: r.previous for r in previous_integer(df, "v", "previous", 1 << 12).collect()}
+    # Clustered and far-flung values, so partitions cannot be equal ranges.
+    values = sorted(set(rnd.randint(0, 5_000) for _ in range(2000)) | {10**15, 2**62, -7})
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(5)
+    got = {r.v: r.previous for r in previous_value(df, "v", "previous").collect()}
     want = {v: (values[i - 1] if i else None) for i, v in enumerate(values)}
     assert got == want
 
