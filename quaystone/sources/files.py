@@ -96,7 +96,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is one row, so files are the unit of parallelism; the files
     of one arrival batch are read by parallel tasks.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("path"), "value")
     return text_file_lines(files)
 
@@ -104,8 +104,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_text_lines(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving text files in a folder as a stream of numbered lines."""
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("path"), "value")
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     return text_file_lines(files)

@@ -134,3 +134,20 @@ def test_incremental_view_equals_full_refresh(spark, scratch_dir):
         "view_test.sales", f"{scratch_dir}/full")
     assert incremental == sorted(tuple(r) for r in full.collect())
     assert [r[0] for r in incremental] == ["T1", "T3", "T4"]
+
+
+def test_text_files_become_numbered_lines(spark, scratch_dir):
+    from quaystone.sources.files import read_text_lines, stream_text_lines
+    land = f"{scratch_dir}/landing"
+    os.makedirs(land)
+    with open(f"{land}/day1.json", "w") as f:
+        f.write('{"a": 1}\n\n{"a": 3}\n')
+    with open(f"{land}/day2.json", "w") as f:
+        f.write("only line")
+    batch = sorted(tuple(r) for r in read_text_lines(spark, land).collect())
+    assert batch == [("day1.json", 1, '{"a": 1}'), ("day1.json", 2, ""), ("day1.json", 3, '{"a": 3}'),
+                     ("day2.json", 1, "only line")]
+    q = append_files(stream_text_lines(spark, land), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    await_all([q])
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert streamed == batch
