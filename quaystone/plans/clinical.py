@@ -33,7 +33,7 @@ KEPT_DISEASE_SUFFIX = "cancer"
 UNKNOWN = "Unknown"
 
 # Patient rows as stored: a folder per micro-batch, then per file bucket.
-FILE_BUCKETS = 1024
+FILE_BUCKETS = 64
 STORED_PATIENT = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in schemas.PATIENT.fields) + ", batch_id bigint, file_bucket int"
 
@@ -108,7 +108,9 @@ def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_ro
                        .where((F.col("batch_id") < batch_id) & F.col("file_bucket").isin(touched))
                        .select("file_name", "line_no"))
             kept = kept.join(earlier, ["file_name", "line_no"], "left_anti")
-        (kept.write.mode("overwrite").partitionBy("file_bucket")
+        # Rebalance by bucket: about one file per bucket, and adaptive
+        # execution splits a bucket that holds very many lines.
+        (kept.hint("rebalance", "file_bucket").write.mode("overwrite").partitionBy("file_bucket")
          .parquet(batch_folder(data, batch_id)))
         (classified.where(F.col("reason").isNotNull() & (F.col("reason") != "not kept"))
          .select("file_name", "line_no", "line", "reason")
