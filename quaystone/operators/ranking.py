@@ -81,11 +81,14 @@ def running_min(df: DataFrame, key: str, order: list[Column], values: dict[str,
     names = list(values)
     carry = (tagged.groupBy("_part", k)
              .agg(*[F.min(values[n]).alias(f"_slice_{i}") for i, n in enumerate(names)])
-             .select("_part", key, *[F.min(f"_slice_{i}").over(before).alias(f"_carry_{i}")
-                                     for i in range(len(names))]))
+             .select(F.col("_part").alias("_cpart"), k.alias("_ckey"),
+                     *[F.min(f"_slice_{i}").over(before).alias(f"_carry_{i}")
+                       for i in range(len(names))]))
     out = tagged.select("*", *[F.min(values[n]).over(in_slice).alias(f"_run_{i}")
                                for i, n in enumerate(names)])
-    out = out.join(carry, ["_part", key], "left")
+    # NULL is a key of its own, so the slices are matched null-safely.
+    out = out.join(carry, (F.col("_part") == F.col("_cpart")) & k.eqNullSafe(F.col("_ckey")),
+                   "left").drop("_cpart", "_ckey")
     for i, n in enumerate(names):
         out = out.withColumn(n, F.least(f"_run_{i}", f"_carry_{i}"))
     return out.drop("_part", "_seq", *[f"_run_{i}" for i in range(len(names))],

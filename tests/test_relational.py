@@ -129,6 +129,7 @@ def test_running_min_splits_hot_key(spark):
     rnd = random.Random(11)
     rows = [("hot", i, rnd.randint(0, 10_000)) for i in range(4000)]
     rows += [(f"k{j}", i, rnd.randint(0, 10_000)) for j in range(50) for i in range(5)]
+    rows += [(None, i, rnd.randint(0, 10_000)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, t int, v int")
     got = running_min(df, "k", [F.col("t").desc()], {"m": "v"}, include_current=False).collect()
     want = {}

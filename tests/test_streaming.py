@@ -13,7 +13,7 @@ from quaystone.plans import retail_streams
 from quaystone.sinks.streams import append_files
 from quaystone.streaming.landing import deduplicate_events, land_inventory, type_stock_moves
 from quaystone.streaming.matching import match_payments_batch, match_payments_stream
-from quaystone.streaming.runner import await_all
+from quaystone.streaming.runner import await_all, rows_dropped_by_watermark
 
 
 def _write_batches(spark, folder, batches, schema):
@@ -42,6 +42,7 @@ def test_watermark_dedup_over_three_batches(spark, scratch_dir):
     await_all([q])
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert got == [("a", _t(10)), ("a", _t(10, 0, 1)), ("b", _t(8)), ("c", _t(8))]
+    assert rows_dropped_by_watermark(q) == 2
 
 
 BOOKINGS = [("B1", "C1", "F1", _t(10), "AAA", "BBB", 1000.0)]
