@@ -14,18 +14,22 @@ def _col(c: Column | str) -> Column:
 
 
 def calendar_date(ts: Column | str) -> Column:
+    """The date of a timestamp."""
     return F.to_date(_col(ts))
 
 
 def year_of(ts: Column | str) -> Column:
+    """The calendar year."""
     return F.year(_col(ts))
 
 
 def month_of(ts: Column | str) -> Column:
+    """The month number, 1-12."""
     return F.month(_col(ts))
 
 
 def day_of(ts: Column | str) -> Column:
+    """The day of the month."""
     return F.dayofmonth(_col(ts))
 
 

@@ -61,6 +61,7 @@ def load_product_table(spark: SparkSession, products: DataFrame, table: str,
 
 def product_table_load(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                        table: str = "change_feed.products") -> DataFrame:
+    """Load the product change table through a CSV export into ``table``."""
     root = output_root or fresh_dir(spark, "product_table")
     return load_product_table(spark, _changes(spark, tables_dir), table, root)
 

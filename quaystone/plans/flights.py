@@ -43,12 +43,14 @@ PAYMENT_CONTRACT = {"payment_id": "string", "booking_id": "string", "payment_tim
 # --- typing ----------------------------------------------------------------------------
 
 def typed_bookings(records: DataFrame) -> DataFrame:
+    """Booking records with the booking time parsed as UTC."""
     return records.select("booking_id", "customer_id", "flight_id",
                           parse_time("booking_time").alias("booking_time"), "origin",
                           "destination", "price")
 
 
 def typed_payments(records: DataFrame) -> DataFrame:
+    """Payment records with the payment time parsed as UTC."""
     return records.select("payment_id", "booking_id", parse_time("payment_time").alias("payment_time"),
                           "payment_method", "payment_status")
 
@@ -76,6 +78,7 @@ def decode_booking_messages(messages: DataFrame, strip_header: bool = False,
 
 
 def typed_bookings_keeping(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``typed_bookings`` with the ``keep`` columns in front."""
     return records.select(*keep, "booking_id", "customer_id", "flight_id",
                           parse_time("booking_time").alias("booking_time"), "origin",
                           "destination", "price")
@@ -118,6 +121,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 
 def validate_json_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity and reason of every flight message."""
     return validate_messages(read_table(spark, tables_dir, "flight_messages"))
 
 
@@ -208,11 +212,13 @@ def bookings_json_inferred(spark: SparkSession, json_path: str) -> DataFrame:
 # --- publishing ----------------------------------------------------------------------------
 
 def booking_messages(bookings: DataFrame) -> DataFrame:
+    """Booking records as keyed JSON messages for the bookings topic."""
     return encode_json_messages(bookings, "booking_id", schemas.BOOKING_RECORD.names,
                                 topic=BOOKINGS_TOPIC)
 
 
 def payment_messages(payments: DataFrame) -> DataFrame:
+    """Payment records as keyed JSON messages for the payments topic."""
     return encode_json_messages(payments, "payment_id", schemas.PAYMENT_RECORD.names,
                                 topic=PAYMENTS_TOPIC)
 

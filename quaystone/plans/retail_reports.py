@@ -86,16 +86,19 @@ def monthly_quantity_change_of(monthly: DataFrame) -> DataFrame:
 # --- jobs --------------------------------------------------------------------------
 
 def avg_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded mean revenue by year, month, location and category."""
     return avg_revenue_by_category_of(report_sales(spark, tables_dir)).select(
         "year", "month", "location", "category", "revenue_avg")
 
 
 def avg_revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean revenue by year, month and state code."""
     return avg_revenue_by_state_of(report_sales(spark, tables_dir)).select(
         "year", "month", "state_code", "revenue_avg")
 
 
 def monthly_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total quantity by year, month and location."""
     return monthly_quantity_of(report_sales(spark, tables_dir)).select(
         "year", "month", "location", "quantity")
 

@@ -67,11 +67,13 @@ def load_dimension(spark: SparkSession, json_path: str, schema, table: str,
 def product_dimension_load(spark: SparkSession, json_path: str,
                            table: str = "retail_dims.product",
                            output_root: str | None = None) -> DataFrame:
+    """Replace the product dimension from JSON-lines files."""
     return load_dimension(spark, json_path, schemas.PRODUCT, table, output_root)
 
 
 def store_dimension_load(spark: SparkSession, json_path: str, table: str = "retail_dims.store",
                          output_root: str | None = None) -> DataFrame:
+    """Replace the store dimension from JSON-lines files."""
     return load_dimension(spark, json_path, schemas.STORE, table, output_root)
 
 
@@ -132,6 +134,7 @@ def derive_inventory_movements_of(records: DataFrame) -> DataFrame:
 
 
 def derive_inventory_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory movements derived from the sale records."""
     ensure_utc(spark)
     return derive_inventory_movements_of(read_table(spark, tables_dir, "retail_txns"))
 
