@@ -37,20 +37,40 @@ def _probe(df: DataFrame, max_rows: int, tag: int) -> DataFrame:
             .select(F.lit(tag).alias("side"), "n", "b"))
 
 
+# Measured sides, keyed by plan and by the exact (immutable) input files, so
+# the same file-backed side is measured once per session; rewritten or added
+# files change the key and are measured again.
+_measured: dict[tuple, tuple[int, int]] = {}
+
+
+def _measure_key(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(files)))
+
+
 def broadcast_sides_if_small(*sides: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                              max_bytes: int = BROADCAST_MAX_BYTES) -> list[DataFrame]:
     """Each side wrapped in ``F.broadcast`` when it has at most ``max_rows``
     rows and about ``max_bytes`` bytes, else returned unchanged.
 
-    All sides are measured by one small job that reads at most
-    ``max_rows + 1`` rows of each (already projected) side, so the check
-    costs the same whatever the sides' size; beyond the bound the join is a
-    shuffle join.
+    Unmeasured sides are measured together by one small job that reads at
+    most ``max_rows + 1`` rows of each (already projected) side, so the
+    check costs the same whatever the sides' size; beyond the bound the join
+    is a shuffle join.
     """
-    probes = _probe(sides[0], max_rows, 0)
-    for i, side in enumerate(sides[1:], start=1):
-        probes = probes.unionByName(_probe(side, max_rows, i))
-    sizes = {r["side"]: (r["n"], r["b"] or 0) for r in probes.collect()}
+    keys = [_measure_key(side) for side in sides]
+    todo = [i for i, k in enumerate(keys) if k is None or k not in _measured]
+    sizes = {i: _measured[k] for i, k in enumerate(keys) if k is not None and k in _measured}
+    if todo:
+        probes = _probe(sides[todo[0]], max_rows, todo[0])
+        for i in todo[1:]:
+            probes = probes.unionByName(_probe(sides[i], max_rows, i))
+        for r in probes.collect():
+            sizes[r["side"]] = (r["n"], r["b"] or 0)
+            if keys[r["side"]] is not None:
+                _measured[keys[r["side"]]] = sizes[r["side"]]
     return [F.broadcast(side) if sizes[i][0] <= max_rows and sizes[i][1] <= max_bytes else side
             for i, side in enumerate(sides)]
 
