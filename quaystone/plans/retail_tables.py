@@ -9,7 +9,9 @@ session's shared work root.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +112,44 @@ def append_new_sales(spark: SparkSession, records_path: str, products: DataFrame
     await_all([q])
 
 
+def _dimension_fingerprint(*dims: DataFrame) -> str:
+    """Identity of the dimension data: plan and exact input files."""
+    parts = [f"{d.semanticHash()}:{','.join(sorted(d.inputFiles()))}" for d in dims]
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()
+
+
+def maintain_sales_view(spark: SparkSession, records_path: str, products: DataFrame,
+                        stores: DataFrame, output_root: str, trigger: dict | None = None,
+                        delay: str = "1 day") -> DataFrame:
+    """Keep the materialized sales view current and return it.
+
+    While the dimensions are unchanged, sale files that arrived since the
+    last run are joined and appended.  After a dimension reload (new
+    dimension files) a new version of the view is started from a fresh
+    checkpoint, whose first batch reads every sale file: a full refresh.
+    Versions are recorded in an append-only state table; earlier versions
+    stay on disk and are no longer read.
+    """
+    ensure_utc(spark)
+    state_path = f"{output_root}/state"
+    fingerprint = _dimension_fingerprint(products, stores)
+    try:
+        last = spark.read.parquet(state_path).orderBy(F.col("version").desc()).first()
+    except AnalysisException:
+        last = None
+    if last is None or last["fingerprint"] != fingerprint:
+        version = 0 if last is None else last["version"] + 1
+        (spark.range(1).select(F.lit(version).cast("int").alias("version"),
+                               F.lit(fingerprint).alias("fingerprint"))
+         .write.mode("append").parquet(state_path))
+    else:
+        version = last["version"]
+    view_path = f"{output_root}/v{version}/data"
+    append_new_sales(spark, records_path, products, stores, view_path,
+                     f"{output_root}/v{version}/checkpoint", trigger, delay)
+    return spark.read.schema(schemas.SALES_VIEW).parquet(view_path)
+
+
 def sales_view_refresh(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                        table: str = "retail_core.sales_view") -> DataFrame:
     """Materialize the joined sales view with a full refresh and return it."""

@@ -152,3 +152,29 @@ def test_text_files_become_numbered_lines(spark, scratch_dir):
     await_all([q])
     streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert streamed == batch
+
+
+def test_view_appends_then_rebuilds_after_dimension_reload(spark, scratch_dir):
+    from quaystone.plans import retail_tables
+    def dims(tag):
+        p = f"{scratch_dir}/dims/{tag}"
+        spark.createDataFrame([("P1", f"Lamp {tag}", "Home", 10, "S1")], schemas.PRODUCT) \
+            .write.parquet(f"{p}/product")
+        spark.createDataFrame([("W1", "Austin, TX", 100, "Ann")], schemas.STORE) \
+            .write.parquet(f"{p}/store")
+        return spark.read.parquet(f"{p}/product"), spark.read.parquet(f"{p}/store")
+    src, root = f"{scratch_dir}/sales", f"{scratch_dir}/view"
+    _write_batches(spark, src, [[("T1", "P1", "2024-01-01 10:00:00", 2, 10, "W1")]],
+                   schemas.SALE_RECORD)
+    p1, s1 = dims("a")
+    first = retail_tables.maintain_sales_view(spark, src, p1, s1, root)
+    assert [r.name for r in first.collect()] == ["Lamp a"]
+    _write_batches(spark, f"{src}/later", [[("T2", "P1", "2024-01-02 10:00:00", 1, 10, "W1")]],
+                   schemas.SALE_RECORD)
+    same = retail_tables.maintain_sales_view(spark, src, p1, s1, root)
+    assert sorted((r.transaction_id, r.name) for r in same.collect()) == [("T1", "Lamp a"),
+                                                                         ("T2", "Lamp a")]
+    p2, s2 = dims("b")
+    rebuilt = retail_tables.maintain_sales_view(spark, src, p2, s2, root)
+    assert sorted((r.transaction_id, r.name) for r in rebuilt.collect()) == [("T1", "Lamp b"),
+                                                                            ("T2", "Lamp b")]
