@@ -178,3 +178,14 @@ def test_view_appends_then_rebuilds_after_dimension_reload(spark, scratch_dir):
     rebuilt = retail_tables.maintain_sales_view(spark, src, p2, s2, root)
     assert sorted((r.transaction_id, r.name) for r in rebuilt.collect()) == [("T1", "Lamp b"),
                                                                             ("T2", "Lamp b")]
+
+
+def test_bounded_run_stops_continuous_queries(spark, scratch_dir):
+    src = f"{scratch_dir}/src"
+    _write_batches(spark, src, [[("a", _t(10))]], EVENT)
+    stream = spark.readStream.schema(EVENT).option("recursiveFileLookup", True).parquet(src)
+    q = append_files(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+                     trigger={"processingTime": "1 second"})
+    await_all([q], timeout_s=5)
+    assert not q.isActive
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
