@@ -228,8 +228,8 @@ def flight_messages_publish(spark: SparkSession, tables_dir: str,
     """Validate booking and payment records against their contracts, publish
     the valid ones as keyed JSON messages and return the topics' contents.
 
-    Rejected messages go to a ``rejects`` folder; delivery counts are
-    observed during the writes.
+    Rejected messages go to a ``rejects`` folder; delivery counts, observed
+    during the writes, go to a ``deliveries`` table.
     """
     root = output_root or fresh_dir(spark, "flight_messages")
     topics = f"{root}/topics"
@@ -240,10 +240,15 @@ def flight_messages_publish(spark: SparkSession, tables_dir: str,
              PAYMENT_CONTRACT)):
         checked = with_contract_check(msgs, F.col("value").cast("string"), {topic: contract},
                                       out="_reason").persist()
-        publish(checked.where(F.col("_reason").isNull()).select("key", "value"), topic, topics)
+        counts = publish(checked.where(F.col("_reason").isNull()).select("key", "value"), topic,
+                         topics)
         (checked.where(F.col("_reason").isNotNull())
          .write.mode("append").parquet(f"{root}/rejects/{topic}"))
         checked.unpersist()
+        (spark.range(1).select(F.lit(topic).alias("topic"),
+                               F.lit(counts["delivered"]).alias("delivered"),
+                               F.lit(counts["failed"]).alias("failed"))
+         .write.mode("append").parquet(f"{root}/deliveries"))
     return spark.read.schema("key binary, value binary, topic string").parquet(
         topic_path(topics, BOOKINGS_TOPIC), topic_path(topics, PAYMENTS_TOPIC)).select(
         "topic", "key", "value")

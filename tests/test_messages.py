@@ -119,3 +119,11 @@ def test_avro_round_trip_and_rejects(spark):
     for bad in (broken, extra):
         flags = [r._decoded for r in avro.decode_avro_messages(bad, AVRO_SCHEMA).collect()]
         assert flags == [False, False, False]
+
+
+def test_publish_reports_deliveries(spark, sf001, scratch_dir):
+    out = flights.flight_messages_publish(spark, sf001, scratch_dir)
+    counts = {r.topic: r.delivered for r in spark.read.parquet(f"{scratch_dir}/deliveries").collect()}
+    by_topic = {r.topic: r["count"] for r in out.groupBy("topic").count().collect()}
+    assert counts == by_topic
+    assert by_topic[flights.BOOKINGS_TOPIC] == spark.read.parquet(f"{sf001}/bookings.parquet").count()
