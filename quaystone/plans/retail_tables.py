@@ -208,7 +208,11 @@ def daily_store_quantity(spark: SparkSession, tables_dir: str,
              .groupBy("store_id", day.alias("sale_date"))
              .agg(F.sum("quantity").alias("_q")))
     days = F.sequence(F.lit(start), F.lit(end))
+    # The store table may be one file; spread its rows before each one
+    # expands into a row per day, so no single task builds the whole grid.
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     grid = (read_table(spark, tables_dir, "store_dim").select("store_id")
+            .repartition(width, "store_id")
             .select("store_id", F.explode(days).alias("sale_date")))
     return (grid.join(daily, ["store_id", "sale_date"], "left")
             .select("store_id", "sale_date",
