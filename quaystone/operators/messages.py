@@ -96,11 +96,12 @@ def strip_schema_header(df: DataFrame, value: str = "value",
 # --- attribute envelopes ---------------------------------------------------------------
 
 def render_payload(fields: Mapping[str, Column]) -> Column:
-    """All fields as ``{name -> value, ...}`` text bytes (not JSON)."""
-    pairs = []
-    for name, c in fields.items():
-        pairs += [F.lit(name), c.cast("string")]
-    return F.create_map(*pairs).cast("string").cast("binary")
+    """All fields as ``{name -> value, ...}`` text bytes (not JSON), a NULL
+    value printed as ``null``: the text form of a map, built by plain
+    concatenation."""
+    pairs = [F.concat(F.lit(f"{name} -> "), F.coalesce(c.cast("string"), F.lit("null")))
+             for name, c in fields.items()]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}")).cast("binary")
 
 
 def encode_envelope(key: Column, event_time: Column, fields: Mapping[str, Column]) -> list[Column]:
