@@ -102,9 +102,14 @@ def append_new_sales(spark: SparkSession, records_path: str, products: DataFrame
     """
     from quaystone.operators.joins import star_join
     raw = stream_files(spark, records_path, schemas.SALE_RECORD)
-    sales = (typed_sales(raw.where(F.col("transaction_id").isNotNull()))
-             .withWatermark("timestamp", delay)
-             .dropDuplicates(list(schemas.SALE.names)))
+    # Exact repeats are judged on the records as they arrived (time text
+    # included), as the full refresh does; the parsed time drives the watermark.
+    sales = (raw.where(F.col("transaction_id").isNotNull())
+             .withColumn("_ts", parse_time("timestamp"))
+             .withWatermark("_ts", delay)
+             .dropDuplicates([*schemas.SALE_RECORD.names, "_ts"])
+             .select("transaction_id", "product_id", F.col("_ts").alias("timestamp"),
+                     "quantity", "unit_price", "store_id"))
     view = star_join(sales, products, stores)
     q = (view.writeStream.outputMode("append").format("parquet")
          .option("checkpointLocation", checkpoint)

@@ -122,7 +122,8 @@ def test_incremental_view_equals_full_refresh(spark, scratch_dir):
              (None, "P2", "2024-01-01 12:00:00", 1, 3, "W1")]
     second = [("T1", "P1", "2024-01-01 10:00:00", 2, 10, "W1"),
               ("T3", "P2", "2024-01-02 09:00:00", 4, 3, "W1"),
-              ("T4", "P2", "bad time", 1, 3, "W1")]
+              ("T4", "P2", "bad time", 1, 3, "W1"),
+              ("T4", "P2", "", 1, 3, "W1")]
     src = f"{scratch_dir}/sales"
     _write_batches(spark, src, [first], schemas.SALE_RECORD)
     view, ckpt = f"{scratch_dir}/view", f"{scratch_dir}/ckpt"
@@ -134,7 +135,7 @@ def test_incremental_view_equals_full_refresh(spark, scratch_dir):
         spark, spark.createDataFrame(first + second, schemas.SALE_RECORD), products, stores,
         "view_test.sales", f"{scratch_dir}/full")
     assert incremental == sorted(tuple(r) for r in full.collect())
-    assert [r[0] for r in incremental] == ["T1", "T3", "T4"]
+    assert [r[0] for r in incremental] == ["T1", "T3", "T4", "T4"]
 
 
 def test_text_files_become_numbered_lines(spark, scratch_dir):
