@@ -95,3 +95,23 @@ NUMBER = st.one_of(
 def test_text_to_int_matches_python(spark, values):
     for r in _run(spark, values, [Q.text_to_int]):
         assert r.c0 == py_int(r.v), r.v
+
+
+RECORD = st.tuples(
+    st.integers(-(2 ** 31), 2 ** 31 - 1),
+    st.text(max_size=20),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30),
+    st.text(max_size=10),
+    st.floats(width=32, allow_nan=False))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(RECORD, min_size=1, max_size=40))
+def test_avro_round_trip(spark, records):
+    from quaystone import schemas
+    from quaystone.operators import avro
+    df = spark.createDataFrame(records, schemas.PRODUCT_CHANGE_MESSAGE)
+    enc = avro.encode_avro_messages(df, F.col("id"), schemas.PRODUCT_CHANGE_MESSAGE)
+    dec = avro.decode_avro_messages(enc, schemas.PRODUCT_CHANGE_MESSAGE).collect()
+    assert all(r._decoded for r in dec)
+    assert [tuple(r)[:-1] for r in dec] == [tuple(r) for r in df.collect()]
