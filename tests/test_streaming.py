@@ -80,6 +80,7 @@ def test_landing_rerun_adds_nothing_and_equals_batch(spark, sf001, scratch_dir):
     batch = land_inventory(spark.read.parquet(os.path.join(sf001, "stock_moves.parquet")))
     assert batch.count() == first
     landed = spark.read.schema(schemas.STOCK_MOVE).parquet(f"{scratch_dir}/inventory")
+    assert spark.read.schema(schemas.SALE).parquet(f"{scratch_dir}/sales").count() > 0
     keys = ["inventory_id", "timestamp"]
     assert landed.select(keys).subtract(batch.select(keys)).count() == 0
 
