@@ -18,6 +18,7 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, schemas.PRODUCT_CHANGE)
 
 
+# Made-up product versions for the test.
 BASE = [(1, "Lamp", "home", D("10.00"), dt.datetime(2024, 1, 1, 0, 0, 0, 500000)),
         (2, "Mug", "home", D("5.50"), dt.datetime(2024, 1, 2)),
         (3, None, "toys", D("1.00"), dt.datetime(2024, 1, 2)),

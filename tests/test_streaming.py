@@ -45,6 +45,7 @@ def test_watermark_dedup_over_three_batches(spark, scratch_dir):
     assert rows_dropped_by_watermark(q) == 2
 
 
+# Made-up booking and payments for the test, one payment at each bound.
 BOOKINGS = [("B1", "C1", "F1", _t(10), "AAA", "BBB", 1000.0)]
 PAYMENTS = [("P0", "B1", _t(9, 59, 59), "card", "succeeded"),
             ("P1", "B1", _t(10), "card", "failed"),
