@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaystone.functions.time import time_literal
+from quaystone.operators.joins import broadcast_if_small
 from quaystone.operators.ranking import global_row_number
 
 
@@ -143,8 +144,12 @@ def pivot_values(df: DataFrame, group_by: Sequence[str], column: str, values: Se
     """
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<": lambda a, b: a < b,
            ">": lambda a, b: a > b, "<=": lambda a, b: a <= b, ">=": lambda a, b: a >= b}
-    then_col = _quoted(then_value) if isinstance(then_value, str) else F.lit(then_value) \
-        if not isinstance(then_value, Column) else then_value
+    if isinstance(then_value, Column):
+        then_col = then_value
+    elif isinstance(then_value, str):
+        then_col = _quoted(then_value)
+    else:
+        then_col = F.lit(then_value)
     else_col = else_value if isinstance(else_value, Column) else F.lit(else_value)
     fn = getattr(F, agg)
     aggs = []
@@ -253,7 +258,6 @@ def lookup_enrich(df: DataFrame, lookup: DataFrame, key: str, columns: Mapping[s
                   default: str | None = None) -> DataFrame:
     """Left-join ``lookup`` on ``key`` and add ``columns`` (output name ->
     lookup column), using ``default`` where a key is NULL or unknown."""
-    from quaystone.operators.joins import broadcast_if_small
     picked = lookup.select(_quoted(key).alias("_lk"),
                            *[_quoted(src).alias(f"_lk_{out}") for out, src in columns.items()])
     joined = df.join(broadcast_if_small(picked), _quoted(key) == F.col("_lk"), "left")

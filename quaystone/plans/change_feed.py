@@ -21,7 +21,7 @@ from quaystone.operators.relational import deduplicate_ordered, scalar_or_defaul
 from quaystone.session import ensure_utc, fresh_dir
 from quaystone.sinks.files import write_csv
 from quaystone.sinks.streams import append_files
-from quaystone.sinks.tables import replace_table
+from quaystone.sinks.tables import ensure_table, replace_table
 from quaystone.sinks.topics import publish, topic_path
 from quaystone.sources.files import read_csv_typed, read_table
 from quaystone.sources.incremental import (DEFAULT_CURSOR, changed_between, latest_change,
@@ -183,7 +183,6 @@ def upsert_replica(spark: SparkSession, source: DataFrame, table: str, state_pat
 
 
 def _replica(spark: SparkSession, table: str, output_root: str) -> DataFrame:
-    from quaystone.sinks.tables import ensure_table
     ensure_table(spark, table, schemas.PRODUCT_CHANGE, output_root)
     return spark.table(table)
 

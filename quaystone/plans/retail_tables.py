@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quaystone import schemas
 from quaystone.functions.time import parse_time
-from quaystone.operators.joins import broadcast_if_small
+from quaystone.operators.joins import broadcast_if_small, star_join
 from quaystone.operators.relational import filter_not_after, pivot_values
 from quaystone.plans.sales import distinct_sales, sales_view_of, typed_sales
 from quaystone.session import ensure_utc, fresh_dir
@@ -100,7 +100,6 @@ def append_new_sales(spark: SparkSession, records_path: str, products: DataFrame
     invalidates this path: use ``refresh_sales_view``.  A 240-minute
     schedule is ``trigger={"processingTime": "240 minutes"}``.
     """
-    from quaystone.operators.joins import star_join
     raw = stream_files(spark, records_path, schemas.SALE_RECORD)
     # Exact repeats are judged on the records as they arrived (time text
     # included), as the full refresh does; the parsed time drives the watermark.

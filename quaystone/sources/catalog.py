@@ -5,16 +5,24 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quaystone.operators.relational import union_relations
 from quaystone.sources.files import read_table
 
 
-def register_tables(spark: SparkSession, base_dir: str, names: Sequence[str]) -> None:
-    """Expose ``<base_dir>/<name>.parquet`` files as temporary views."""
+def register_tables(spark: SparkSession, base_dir: str, names: Sequence[str]) -> list[str]:
+    """Expose ``<base_dir>/<name>.parquet`` files as temporary views and
+    return the names registered; names without a file are skipped."""
+    found = []
     for name in names:
-        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+        try:
+            read_table(spark, base_dir, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+        found.append(name)
+    return found
 
 
 def _like(pattern: str) -> re.Pattern:
