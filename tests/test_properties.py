@@ -115,3 +115,44 @@ def test_avro_round_trip(spark, records):
     dec = avro.decode_avro_messages(enc, schemas.PRODUCT_CHANGE_MESSAGE).collect()
     assert all(r._decoded for r in dec)
     assert [tuple(r)[:-1] for r in dec] == [tuple(r) for r in df.collect()]
+
+
+SECONDS = st.integers(0, 4 * 3600)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2", None]), SECONDS), max_size=30),
+       st.lists(st.tuples(st.sampled_from(["k1", "k2", None]), SECONDS), max_size=60))
+def test_interval_join_matches_nested_loops(spark, lefts, rights):
+    import datetime as dt
+    from quaystone.operators.joins import interval_join
+    base = dt.datetime(2024, 1, 1)
+    left = spark.createDataFrame([(i, k, base + dt.timedelta(seconds=s))
+                                  for i, (k, s) in enumerate(lefts)], "l int, k string, lt timestamp")
+    right = spark.createDataFrame([(j, k, base + dt.timedelta(seconds=s))
+                                   for j, (k, s) in enumerate(rights)], "r int, k string, rt timestamp")
+    got = sorted((r.l, r.r) for r in interval_join(left, right, "k", "lt", "rt",
+                                                   dt.timedelta(0), dt.timedelta(hours=1)).collect())
+    want = sorted((i, j) for i, (k1, s1) in enumerate(lefts) for j, (k2, s2) in enumerate(rights)
+                  if k1 is not None and k1 == k2 and s1 <= s2 <= s1 + 3600)
+    assert got == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2"]), SECONDS), min_size=1, max_size=30),
+       st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), SECONDS), max_size=60))
+def test_first_at_or_after_matches_scan(spark, events, candidates):
+    import datetime as dt
+    from quaystone.operators.joins import first_at_or_after
+    base = dt.datetime(2024, 1, 1)
+    ev = spark.createDataFrame([(i, k, base + dt.timedelta(seconds=s))
+                                for i, (k, s) in enumerate(events)], "i int, k string, t timestamp")
+    cand = spark.createDataFrame([(k, base + dt.timedelta(seconds=s)) for k, s in candidates],
+                                 "k string, ct timestamp")
+    out = first_at_or_after(ev, cand, "k", "t", "ct", {"first": F.col("ct")})
+    got = {r.i: r.first for r in out.collect()}
+    want = {}
+    for i, (k, s) in enumerate(events):
+        later = [s2 for k2, s2 in candidates if k2 == k and s2 >= s]
+        want[i] = base + dt.timedelta(seconds=min(later)) if later else None
+    assert got == want
