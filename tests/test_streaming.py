@@ -192,3 +192,14 @@ def test_bounded_run_stops_continuous_queries(spark, scratch_dir):
     await_all([q], timeout_s=5)
     assert not q.isActive
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
+
+
+def test_continuous_landing_stops_at_deadline(spark, scratch_dir):
+    from tests.conftest import data_root
+    small = os.path.join(data_root(), "sf0.001")
+    out = retail_streams.land_retail(spark, os.path.join(small, "sale_envelopes.parquet"),
+                                     os.path.join(small, "stock_moves.parquet"), scratch_dir,
+                                     trigger={"processingTime": "1 second"}, timeout_s=20)
+    assert spark.streams.active == []
+    assert spark.read.schema(schemas.SALE).parquet(out["sales"]).count() > 0
+    assert spark.read.schema(schemas.STOCK_MOVE).parquet(out["inventory"]).count() > 0
