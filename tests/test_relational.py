@@ -160,3 +160,17 @@ def test_late_rows_match_per_row_watermark(spark):
         if t is not None:
             seen = t if seen is None else max(seen, t)
     assert got == want and any(want.values())
+
+
+def test_catalog_pattern_and_prefix(spark, sf001):
+    from quaystone.sources.catalog import (register_tables, relations_by_prefix, relations_like,
+                                           union_by_pattern)
+    found = register_tables(spark, sf001, ["product_dim", "store_dim", "stock_moves", "no_such"])
+    assert found == ["product_dim", "store_dim", "stock_moves"]
+    assert relations_like(spark, "%_dim") == ["product_dim", "store_dim"]
+    assert relations_like(spark, "st%", exclude="%_moves") == ["store_dim"]
+    assert relations_by_prefix(spark, "stock") == ["stock_moves"]
+    stacked = union_by_pattern(spark, "%_dim")
+    assert stacked.columns[0] == "_dbt_source_relation"
+    assert {r[0] for r in stacked.select("_dbt_source_relation").distinct().collect()} == {
+        "product_dim", "store_dim"}
