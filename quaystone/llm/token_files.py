@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystone.llm.tables import read_table
@@ -117,44 +117,40 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
      .write.parquet(f"{path}/parts"))
 
 
-def read_token_files(spark: SparkSession, path: str, only: Column | None = None) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)``: ``start`` counts the ids of all
     documents before and ``ids`` holds little-endian unsigned 32-bit numbers.
 
-    ``only`` may restrict ``doc_id``; frames of other documents are then neither
-    decompressed nor sent to Python.
+    ``only`` restricts the result to a few documents; shards without them are
+    skipped and no other frame is decompressed.
     """
     saved = spark.read.parquet(f"{path}/dictionary").first()
     trained, stored = bytes(saved["data"]), f"<u{saved['id_bytes']}"
     if hashlib.sha256(trained).hexdigest() != saved["sha256"]:
         raise ValueError(f"the dictionary in {path} is damaged")
+    wanted = None if only is None else set(only)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor(dict_data=_dictionary(trained)).decompress
         for batch in batches:
-            ids = [np.frombuffer(expand(f), stored).astype("<u4").tobytes()
-                   for f in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())],
-                                             ["doc_id", "start", "n_tokens", "ids"])
-
+            for start, docs, lengths, ends, payload in zip(*batch.columns):
+                data, start, begin, rows = payload.as_buffer(), start.as_py(), 0, []
+                for doc, length, end in zip(docs.as_py(), lengths.as_py(), ends.as_py()):
+                    if wanted is None or doc in wanted:
+                        ids = np.frombuffer(expand(data[begin:end]), stored)
+                        rows.append((doc, start, length, ids.astype("<u4").tobytes()))
+                    start, begin = start + length, end
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)], names)
+
+    names, types = ["doc_id", "start", "n_tokens", "ids"], [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     shards = spark.read.parquet(f"{path}/shards").where(F.col("dictionary_sha256") == saved["sha256"])
+    if wanted is not None:
+        shards = shards.where(F.arrays_overlap("doc_ids", F.lit(list(wanted)).cast("array<long>")))
     starts = spark.read.parquet(f"{path}/parts")
-    running = F.aggregate("lengths", F.array(F.lit(0).cast("long")),
-                          lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
-    indexed = (shards.join(F.broadcast(starts), "part")
-               .select("payload", (F.col("before") + F.col("first")).alias("base"),
-                       F.explode(F.arrays_zip("doc_ids", "lengths", "ends", F.concat(
-                           F.array(F.lit(0).cast("long")), "ends").alias("begins"),
-                           running.alias("sums"))).alias("at"))
-               .where("at.ends IS NOT NULL"))
-    frames = indexed.select(
-        F.col("at.doc_ids").alias("doc_id"), (F.col("base") + F.col("at.sums")).alias("start"),
-        F.col("at.lengths").alias("n_tokens"),
-        F.substring("payload", F.col("at.begins").cast("int") + 1,
-                    (F.col("at.ends") - F.col("at.begins")).cast("int")).alias("frame"))
-    if only is not None:
-        frames = frames.where(only)
-    return frames.mapInArrow(unpacked, "doc_id long, start long, n_tokens long, ids binary")
+    return (shards.join(F.broadcast(starts), "part")
+            .select(F.col("before") + F.col("first"), "doc_ids", "lengths", "ends", "payload")
+            .mapInArrow(unpacked, "doc_id long, start long, n_tokens long, ids binary"))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
