@@ -26,7 +26,7 @@ from quaystone.llm.tables import read_table
 from quaystone.llm.tokens import WORD_PATTERN, ChunkCache, default_path
 
 # Transitions that a worker keeps; all are dropped when there are more.
-MAX_TRANSITIONS = 1_000_000
+MAX_TRANSITIONS = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,15 +49,15 @@ def merge(text: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 class State:
     """What was read since the last emitted token.
 
-    ``open`` maps places in ``pending`` from which a token may still grow to the
-    tokens that lead there from the start of ``pending``.
+    ``open`` has the places in ``pending`` from which a token may still grow, each
+    with the tokens that lead there from the start of ``pending``; ``final`` has
+    the ids that complete the word if it ends here.
     """
-    __slots__ = ("before", "pending", "open", "next", "final")
+    __slots__ = ("number", "before", "pending", "open", "final")
 
-    def __init__(self, before: bytes, pending: bytes, places: dict[int, tuple[bytes, ...]]):
-        self.before, self.pending, self.open = before, pending, places
-        self.next: dict[int, tuple[State, tuple[int, ...]]] = {}
-        self.final: tuple[int, ...] = ()
+    def __init__(self, number: int, before: bytes, pending: bytes,
+                 places: tuple[tuple[int, tuple[bytes, ...]], ...], final: tuple[int, ...]):
+        self.number, self.before, self.pending, self.open, self.final = number, before, pending, places, final
 
 
 class Transducer:
@@ -69,10 +69,11 @@ class Transducer:
         self.reset()
 
     def reset(self) -> None:
-        self.start = State(b"", b"", {0: ()})
+        self.start = State(0, b"", b"", ((0, ()),), ())
         self.states = {(b"", b""): self.start}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.transitions = 0
+        # By state number and byte: the next state and the ids emitted on the way.
+        self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
 
     def _fits(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens can stand side by side."""
@@ -85,17 +86,17 @@ class Transducer:
 
     def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         text = state.pending + bytes((byte,))
-        for place, path in state.open.items():
+        for place, path in state.open:
             token = text[place:]
             if token in self.ranks and self._fits(path[-1] if path else state.before, token):
                 whole = (*path, token)
                 break
         else:
             raise ValueError(f"no token ends after {text!r}")
-        places = {i: p for i, p in state.open.items() if text[i:] in self.prefixes}
-        places[len(text)] = whole
+        places = [(i, p) for i, p in state.open if text[i:] in self.prefixes]
+        places.append((len(text), whole))
         # Tokens that all open places share are final.
-        paths = list(places.values())
+        paths = [p for _, p in places]
         shared = 0
         while all(len(p) > shared and p[shared] == paths[0][shared] for p in paths):
             shared += 1
@@ -106,18 +107,17 @@ class Transducer:
         following = self.states.get(key)
         if following is None:
             following = self.states[key] = State(
-                before, text[size:], {i - size: p[shared:] for i, p in places.items()})
-            following.final = tuple(self.ranks[t] for t in whole[shared:])
-        result = state.next[byte] = following, tuple(self.ranks[t] for t in done)
-        self.transitions += 1
+                len(self.states), before, text[size:], tuple((i - size, p[shared:]) for i, p in places),
+                tuple(self.ranks[t] for t in whole[shared:]))
+        result = self.moves[state.number << 8 | byte] = following, tuple(self.ranks[t] for t in done)
         return result
 
     def encode(self, word: bytes) -> list[int]:
-        if self.transitions > MAX_TRANSITIONS:
+        if len(self.moves) > MAX_TRANSITIONS:
             self.reset()
-        state, ids = self.start, []
+        state, ids, moves = self.start, [], self.moves
         for byte in word:
-            found = state.next.get(byte)
+            found = moves.get(state.number << 8 | byte)
             state, done = found or self._step(state, byte)
             if done:
                 ids += done
