@@ -37,10 +37,10 @@ def resource_record(uri: Column, date: Column, body: Column) -> Column:
                     F.lit(RECORD_END), body)
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 20_000) -> None:
-    """Write the first column of ``records`` as gzipped files, in the order and
+def write_warc(records: DataFrame, path: str, records_per_file: int = 5_000) -> None:
+    """Write the one column of ``records`` as gzipped files, in the order and
     partitions that they have."""
-    (records.select(F.col(records.columns[0]).alias("value")).write
+    (records.toDF("value").write
      .option("lineSep", RECORD_END).option("compression", "gzip")
      .option("maxRecordsPerFile", records_per_file).text(path))
 
