@@ -49,7 +49,13 @@ def text_to_int(c: Column | str) -> Column:
     """Number text -> int, truncated toward zero.
 
     Spaces are trimmed; plain and exponent notation are read ('12.5' -> 12,
-    '1e3' -> 1000).  Going through decimal keeps the fraction long enough to
-    truncate it; anything else, or a value outside int, is NULL.
+    '1e3' -> 1000).  The fraction of plain text is cut off as text, however
+    long it is.  Anything else, or a value outside int, is NULL.
     """
-    return F.trim(_col(c)).try_cast("decimal(38,18)").try_cast("int")
+    text = F.trim(_col(c))
+    whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+    return (F.when(text.rlike(number + r"\z"), plain)
+            .when(text.rlike(number + r"[eE][+-]?[0-9]+\z"),
+                  text.try_cast("decimal(38,18)").try_cast("int")))

@@ -62,9 +62,8 @@ def url_path(url: Column | str) -> Column:
     otherwise.
     """
     s = _strip(_col(url), PATH_SCHEMES)
-    slash = F.instr(s, "/")
-    cut = F.when(slash > 0, slash).otherwise(F.instr(s, "?") - 1)
-    return F.split_part(F.right(s, F.length(s) - cut), F.lit("?"), F.lit(1))
+    return (F.when(s.contains("/"), F.regexp_extract(s, r"^[^/]*/([^?]*)", 1))
+            .when(s.contains("?"), "").otherwise(s))
 
 
 def url_parameter(url: Column | str, name: str) -> Column:

@@ -7,7 +7,8 @@ WITH u AS (
 )
 SELECT page_id,
        split_part(split_part(h, '/', 1), '?', 1) AS url_host,
-       split_part(right(p, CAST(length(p) - CASE WHEN strpos(p, '/') > 0 THEN strpos(p, '/')
-                                               ELSE strpos(p, '?') - 1 END AS BIGINT)), '?', 1) AS url_path,
+       CASE WHEN contains(p, '/') THEN regexp_extract(p, '^[^/]*/([^?]*)', 1)
+            WHEN contains(p, '?') THEN ''
+            ELSE p END AS url_path,
        nullif(split_part(split_part(url, 'ref=', 2), '&', 1), '') AS url_ref
 FROM u

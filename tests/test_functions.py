@@ -111,3 +111,12 @@ def test_ends_with_word(spark):
     got = one_col(spark, ["lung CANCER", "Lung Cancer ", "Cancer Screening", None,
                           "Pre-cancer"], "string", lambda c: Q.ends_with_word(c, "cancer"))
     assert got == [True, False, False, None, True]
+
+
+def test_number_text_and_url_paths(spark):
+    from quaystone.functions.text import url_path
+    rows = [("\t7", "a.com/b/c?d=/e"), ("0.9999999999999999999", "http://a.com?x=1"), (" -12.5 ", "a.com:80"),
+            ("1e3", "https://a.com/#f"), ("7\n", "a?b=/c"), (".5", None), (None, "")]
+    got = spark.createDataFrame(rows, "n string, u string").select(Q.text_to_int("n"), url_path("u")).collect()
+    assert [tuple(r) for r in got] == [(None, "b/c"), (0, ""), (-12, "a.com:80"), (1000, "#f"), (None, "c"),
+                                       (0, None), (None, "")]
