@@ -44,9 +44,23 @@ def json_fields(value: Column, schema: T.StructType) -> Column:
     """Bytes or text -> struct of ``schema``, permissive.
 
     Unknown properties are ignored; a missing, NULL or mistyped property is
-    NULL on its own; unparsable input gives all fields NULL.
+    NULL on its own.  Input that is not exactly one JSON document gives NULL:
+    read as the content of an array, it must make one element.
     """
-    return F.from_json(value.cast("string"), schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(_in_array(value.cast("string")), T.ArrayType(schema), {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
+def _in_array(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else but white space."""
+    documents = F.try_parse_json(_in_array(text))
+    return F.coalesce(F.schema_of_variant(documents).startswith("ARRAY<OBJECT")
+                      & F.try_variant_get(documents, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def decode_json_messages(df: DataFrame, schema: T.StructType, value: str = "value",
@@ -183,7 +197,7 @@ def contract_violation(text: Column, contract: Mapping[str, str]) -> Column:
     each document once.
     """
     parsed = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    is_object = is_json_object(text)
     types = {p: F.schema_of_variant(F.try_variant_get(parsed, f"$['{p}']", "variant"))
              for p in contract}
     return _reason(is_object, F.json_object_keys(text), types, contract)
@@ -204,7 +218,7 @@ def with_contract_check(df: DataFrame, text: Column, contracts: Mapping[str, Map
     staged = df.withColumn("_jv", F.try_parse_json(text)).withColumn(
         "_jk", F.json_object_keys(text))
     typed = staged.select(
-        "*", F.coalesce(F.schema_of_variant("_jv").startswith("OBJECT"), F.lit(False)).alias("_jo"),
+        "*", is_json_object(text).alias("_jo"),
         *[F.schema_of_variant(F.try_variant_get("_jv", f"$['{p}']", "variant")).alias(f"_jt_{i}")
           for i, p in enumerate(props)])
     types = {p: F.col(f"_jt_{i}") for i, p in enumerate(props)}

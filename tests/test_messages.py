@@ -127,3 +127,17 @@ def test_publish_reports_deliveries(spark, sf001, scratch_dir):
     by_topic = {r.topic: r["count"] for r in out.groupBy("topic").count().collect()}
     assert counts == by_topic
     assert by_topic[flights.BOOKINGS_TOPIC] == spark.read.parquet(f"{sf001}/bookings.parquet").count()
+
+
+def test_only_one_whole_json_document_is_read(spark):
+    from pyspark.sql import functions as F
+    from quaystone.operators.messages import is_json_object, json_fields
+    good = ['{"a": "x", "n": 1.5}', ' {"a": "x", "n": 1.5}\n']
+    bad = ['{"a": "x"} xx', '{"a": "x"}{"a": "y"}', '{"a": "x"}, {"a": "y"}', "{'a': 'x'}", '{"a": "x', "", None, "[]"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(
+        json_fields(F.col("t"), schema=spark.createDataFrame([], "a string, n double").schema).alias("r"),
+        is_json_object(F.col("t")).alias("o")).selectExpr("r.a", "r.n", "o").collect()
+    assert [tuple(r) for r in rows] == [("x", 1.5, True)] * 2 + [(None, None, False)] * len(bad)
+    nan = spark.createDataFrame([('{"n": NaN}',), ('{"n": "NaN"}',)], "t string")
+    assert [r[0] for r in nan.select(json_fields(F.col("t"), spark.createDataFrame([], "n double").schema)
+                                     .alias("r")).select("r.n").collect()] == [None, None]
