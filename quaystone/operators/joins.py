@@ -33,9 +33,8 @@ def _row_bytes(df: DataFrame) -> Column:
     return total
 
 
-def _probe(df: DataFrame, max_rows: int, tag: int) -> DataFrame:
-    return (df.limit(max_rows + 1)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
+def _probe(df: DataFrame, tag: int) -> DataFrame:
+    return (df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b"))
             .select(F.lit(tag).alias("side"), "n", "b"))
 
 
@@ -57,18 +56,16 @@ def broadcast_sides_if_small(*sides: DataFrame, max_rows: int = BROADCAST_MAX_RO
     """Each side wrapped in ``F.broadcast`` when it has at most ``max_rows``
     rows and about ``max_bytes`` bytes, else returned unchanged.
 
-    Unmeasured sides are measured together by one small job that reads at
-    most ``max_rows + 1`` rows of each (already projected) side, so the
-    check costs the same whatever the sides' size; beyond the bound the join
-    is a shuffle join.
+    Unmeasured sides are counted together by one job, in parallel and over
+    their projected columns only; beyond the bound the join is a shuffle join.
     """
     keys = [_measure_key(side) for side in sides]
     todo = [i for i, k in enumerate(keys) if k is None or k not in _measured]
     sizes = {i: _measured[k] for i, k in enumerate(keys) if k is not None and k in _measured}
     if todo:
-        probes = _probe(sides[todo[0]], max_rows, todo[0])
+        probes = _probe(sides[todo[0]], todo[0])
         for i in todo[1:]:
-            probes = probes.unionByName(_probe(sides[i], max_rows, i))
+            probes = probes.unionByName(_probe(sides[i], i))
         for r in probes.collect():
             sizes[r["side"]] = (r["n"], r["b"] or 0)
             if keys[r["side"]] is not None:

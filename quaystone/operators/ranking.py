@@ -38,7 +38,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_num")
     local = F.col("_seq") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     # One row per partition of the sort: bounded by the shuffle width.
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+            .withColumn(name, F.col("_offset") + local + 1)
             .drop("_part", "_seq", "_offset"))
 
 

@@ -169,4 +169,4 @@ def top_location_by_category(spark: SparkSession, tables_dir: str, year: int = 2
     order = [F.col("location").asc(), F.col("revenue_avg").desc_nulls_last(),
              F.col("category").asc()]
     return global_row_number(month_rows, order, "row_num").select(
-        "location", "category", "revenue_avg", "row_num")
+        "location", "category", "revenue_avg", F.col("row_num").cast("int"))
