@@ -53,10 +53,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
-    if path.endswith(".parquet") or path.endswith(".json") or path.endswith(".csv"):
-        return posixpath.dirname(path), posixpath.basename(path)
-    return path, None
+def _is_file(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> bool:
+    """Whether ``path`` is one file and not a folder of part files; a missing
+    path is an error."""
+    files = spark.read.schema(schema).format(fmt).load(path).inputFiles()
+    return [posixpath.basename(f) for f in files] == [posixpath.basename(path)]
 
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -66,16 +67,17 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     The file source remembers which files it has processed in the query
     checkpoint, so each arrived file is read exactly once across restarts.
     """
-    folder, glob = _folder_and_glob(path)
+    path = path.rstrip("/")
     reader = spark.readStream.schema(schema).format(fmt)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    if path.endswith((".parquet", ".json", ".csv")) and _is_file(spark, path, schema, fmt):
+        reader = reader.option("pathGlobFilter", posixpath.basename(path))
+        path = posixpath.dirname(path)
     else:
         # Arrivals may land in nested folders; they are records, not partitions.
         reader = reader.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def text_file_lines(files: DataFrame) -> DataFrame:

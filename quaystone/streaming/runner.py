@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql.streaming import StreamingQuery
@@ -11,16 +12,18 @@ def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None)
     """Wait for every query, not just the last one started.
 
     Bounded runs use the ``availableNow`` trigger, so each query stops once
-    it has processed what was available.  With ``timeout_s``, queries still
-    running afterwards (continuous triggers) are stopped cleanly.  The first
+    it has processed what was available.  With ``timeout_s``, all queries share
+    one deadline; those still running then (continuous triggers) are stopped
+    cleanly.  The first
     query error is raised after all have been waited for.
     """
     errors = []
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     for q in queries:
         try:
-            if timeout_s is None:
+            if deadline is None:
                 q.awaitTermination()
-            elif not q.awaitTermination(timeout_s):
+            elif not q.awaitTermination(max(0.001, deadline - time.monotonic())):
                 q.stop()
         except Exception as exc:
             errors.append(exc)
