@@ -21,6 +21,7 @@ from quaystone.operators.joins import broadcast_if_small, star_join
 from quaystone.operators.relational import filter_not_after, pivot_values
 from quaystone.plans.sales import distinct_sales, sales_view_of, typed_sales
 from quaystone.session import ensure_utc, fresh_dir
+from quaystone.sinks.streams import append_batches, batch_folder
 from quaystone.sinks.tables import replace_table
 from quaystone.sources.files import read_json_typed, read_table, stream_files
 from quaystone.streaming.runner import await_all
@@ -91,29 +92,40 @@ def refresh_sales_view(spark: SparkSession, records: DataFrame, products: DataFr
 
 def append_new_sales(spark: SparkSession, records_path: str, products: DataFrame,
                      stores: DataFrame, view_path: str, checkpoint: str,
-                     trigger: dict | None = None, delay: str = "1 day") -> None:
+                     trigger: dict | None = None) -> None:
     """Incremental refresh: join sale files that arrived since the last run
     to the (unchanged) dimensions and append them to the view folder.
 
-    A stream-static join; the checkpoint remembers processed files and exact
-    repeats are dropped within the watermark ``delay``.  A dimension reload
-    invalidates this path: use ``refresh_sales_view``.  A 240-minute
-    schedule is ``trigger={"processingTime": "240 minutes"}``.
+    However late a sale arrives, it is added once: each batch is compared with
+    the records already stored, of which only the months in the batch are read.
+    Exact repeats are judged on the records as they arrived, time text included,
+    as the full refresh does.  Batches write to folders of their own, so a
+    replayed batch replaces its own output.  A dimension reload invalidates this
+    path: use ``refresh_sales_view``.  A 240-minute schedule is
+    ``trigger={"processingTime": "240 minutes"}``.
     """
-    raw = stream_files(spark, records_path, schemas.SALE_RECORD)
-    # Exact repeats are judged on the records as they arrived (time text
-    # included), as the full refresh does; the parsed time drives the watermark.
-    sales = (raw.where(F.col("transaction_id").isNotNull())
-             .withColumn("_ts", parse_time("timestamp"))
-             .withWatermark("_ts", delay)
-             .dropDuplicates([*schemas.SALE_RECORD.names, "_ts"])
-             .select("transaction_id", "product_id", F.col("_ts").alias("timestamp"),
-                     "quantity", "unit_price", "store_id"))
-    view = star_join(sales, products, stores)
-    q = (view.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", checkpoint)
-         .trigger(**(trigger or {"availableNow": True})).start(view_path))
-    await_all([q])
+    stored = f"{view_path.rstrip('/')}_records"
+    names = schemas.SALE_RECORD.names
+    stored_schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in schemas.SALE_RECORD),
+                               "batch_id bigint", "sale_month string"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        month = F.coalesce(F.date_format(parse_time("timestamp"), "yyyy-MM"), F.lit("none"))
+        new = batch.where(F.col("transaction_id").isNotNull()).distinct().withColumn("sale_month", month)
+        if batch_id > 0:
+            # One short text per calendar month.
+            months = [r[0] for r in new.select("sale_month").distinct().collect()]
+            known = spark.read.schema(stored_schema).parquet(stored).where(
+                (F.col("batch_id") < batch_id) & F.col("sale_month").isin(months)).alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in [*names, "sale_month"]]
+            new = new.alias("new").join(known, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("sale_month").parquet(batch_folder(stored, batch_id))
+        added = spark.read.schema(schemas.SALE_RECORD).parquet(batch_folder(stored, batch_id))
+        star_join(typed_sales(added.select(*names)), products, stores).write.mode("overwrite").parquet(
+            batch_folder(view_path, batch_id))
+
+    records = stream_files(spark, records_path, schemas.SALE_RECORD)
+    await_all([append_batches(records, checkpoint, write_batch, trigger)])
 
 
 def _dimension_fingerprint(*dims: DataFrame) -> str:
@@ -123,8 +135,7 @@ def _dimension_fingerprint(*dims: DataFrame) -> str:
 
 
 def maintain_sales_view(spark: SparkSession, records_path: str, products: DataFrame,
-                        stores: DataFrame, output_root: str, trigger: dict | None = None,
-                        delay: str = "1 day") -> DataFrame:
+                        stores: DataFrame, output_root: str, trigger: dict | None = None) -> DataFrame:
     """Keep the materialized sales view current and return it.
 
     While the dimensions are unchanged, sale files that arrived since the
@@ -150,8 +161,8 @@ def maintain_sales_view(spark: SparkSession, records_path: str, products: DataFr
         version = last["version"]
     view_path = f"{output_root}/v{version}/data"
     append_new_sales(spark, records_path, products, stores, view_path,
-                     f"{output_root}/v{version}/checkpoint", trigger, delay)
-    return spark.read.schema(schemas.SALES_VIEW).parquet(view_path)
+                     f"{output_root}/v{version}/checkpoint", trigger)
+    return spark.read.schema(schemas.SALES_VIEW).parquet(view_path).select(*schemas.SALES_VIEW.names)
 
 
 def sales_view_refresh(spark: SparkSession, tables_dir: str, output_root: str | None = None,
@@ -185,7 +196,7 @@ def derive_inventory_movements(spark: SparkSession, tables_dir: str) -> DataFram
 
 def filter_future_events(spark: SparkSession, tables_dir: str,
                          as_of: dt.datetime = dt.datetime(2024, 7, 1),
-                         lag: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+                         lag: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Sales at or before ``as_of - lag`` (lag 0 or one day), times parsed;
     unparsable times are dropped."""
     ensure_utc(spark)

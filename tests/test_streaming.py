@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from quaystone import schemas
@@ -125,19 +127,23 @@ def test_incremental_view_equals_full_refresh(spark, scratch_dir):
     second = [("T1", "P1", "2024-01-01 10:00:00", 2, 10, "W1"),
               ("T3", "P2", "2024-01-02 09:00:00", 4, 3, "W1"),
               ("T4", "P2", "bad time", 1, 3, "W1"),
-              ("T4", "P2", "", 1, 3, "W1")]
+              ("T4", "P2", "", 1, 3, "W1"),
+              ("T5", "P2", "2023-03-01 09:00:00", 1, 3, "W1"),  # months late
+              ("T6", "P2", "2030-03-01 09:00:00", 1, 3, "W1")]
     src = f"{scratch_dir}/sales"
     _write_batches(spark, src, [first], schemas.SALE_RECORD)
     view, ckpt = f"{scratch_dir}/view", f"{scratch_dir}/ckpt"
     retail_tables.append_new_sales(spark, src, products, stores, view, ckpt)
     _write_batches(spark, f"{src}/later", [second], schemas.SALE_RECORD)
     retail_tables.append_new_sales(spark, src, products, stores, view, ckpt)
-    incremental = sorted(tuple(r) for r in spark.read.parquet(view).collect())
+    _write_batches(spark, f"{src}/again", [first + second], schemas.SALE_RECORD)
+    retail_tables.append_new_sales(spark, src, products, stores, view, ckpt)
+    incremental = sorted((tuple(r) for r in spark.read.parquet(view).drop("batch_id").collect()), key=str)
     full = retail_tables.refresh_sales_view(
         spark, spark.createDataFrame(first + second, schemas.SALE_RECORD), products, stores,
         "view_test.sales", f"{scratch_dir}/full")
-    assert incremental == sorted(tuple(r) for r in full.collect())
-    assert [r[0] for r in incremental] == ["T1", "T3", "T4", "T4"]
+    assert incremental == sorted((tuple(r) for r in full.collect()), key=str)
+    assert [r[0] for r in incremental] == ["T1", "T3", "T4", "T4", "T5", "T6"]
 
 
 def test_text_files_become_numbered_lines(spark, scratch_dir):
@@ -203,3 +209,27 @@ def test_continuous_landing_stops_at_deadline(spark, scratch_dir):
     assert spark.streams.active == []
     assert spark.read.schema(schemas.SALE).parquet(out["sales"]).count() > 0
     assert spark.read.schema(schemas.STOCK_MOVE).parquet(out["inventory"]).count() > 0
+
+
+def test_stream_of_a_table_stored_as_a_folder(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+    from quaystone.sources.files import stream_files
+    rows = spark.createDataFrame([("a", _t(i)) for i in range(9)], EVENT)
+    rows.repartition(3).write.parquet(f"{scratch_dir}/t/many.parquet")
+    for name in ("many.parquet", "missing.parquet"):
+        if name == "missing.parquet":
+            with pytest.raises(AnalysisException):
+                stream_files(spark, f"{scratch_dir}/t/{name}", EVENT)
+            continue
+        stream = stream_files(spark, f"{scratch_dir}/t/{name}", EVENT)
+        await_all([append_files(stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt")])
+        assert spark.read.parquet(f"{scratch_dir}/out").count() == 9
+
+
+def test_patients_table_shows_loaded_rows(spark, scratch_dir):
+    from quaystone.plans import clinical
+    from tests.conftest import data_root
+    for run in range(2):
+        rows = clinical.clinical_file_ingest(spark, os.path.join(data_root(), "sf0.001"),
+                                             f"{scratch_dir}/{run}", "clinical_test.patients")
+        assert spark.table("clinical_test.patients").count() == rows.count() > 0
