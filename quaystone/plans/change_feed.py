@@ -82,8 +82,8 @@ def publish_changes(spark: SparkSession, source: DataFrame, state_path: str, top
     advance the cursor.  Returns the cursor bounds and delivery counts."""
     cursor = read_cursor(spark, state_path, SOURCE, DEFAULT_CURSOR)
     hi = latest_change(source, "last_update")
-    if hi is None or hi <= cursor:
-        return {"cursor": cursor, "next_cursor": cursor, "delivered": 0, "rejected": 0}
+    # Without changes the run publishes nothing, but the topic exists afterwards.
+    hi = cursor if hi is None or hi <= cursor else hi
     changed = change_messages(changed_between(source, "last_update", cursor, hi))
     complete = F.col("name").isNotNull() & F.col("category").isNotNull() & \
         F.col("price").isNotNull()
@@ -91,7 +91,8 @@ def publish_changes(spark: SparkSession, source: DataFrame, state_path: str, top
     msgs = encode_avro_messages(changed.where(complete), F.col("key"),
                                 schemas.PRODUCT_CHANGE_MESSAGE)
     counts = publish(msgs, CHANGES_TOPIC, topics, kafka_options)
-    save_cursor(spark, state_path, SOURCE, hi)
+    if hi != cursor:
+        save_cursor(spark, state_path, SOURCE, hi)
     return {"cursor": cursor, "next_cursor": hi, **counts}
 
 

@@ -20,11 +20,10 @@ from quaystone import schemas
 from quaystone.functions.text import ends_with_word
 from quaystone.functions.time import parse_date_any
 from quaystone.operators.lines import transform_lines
-from quaystone.operators.messages import json_fields
+from quaystone.operators.messages import is_json_object, json_fields
 from quaystone.operators.relational import lookup_enrich
 from quaystone.session import ensure_utc, fresh_dir
 from quaystone.sinks.streams import append_batches, batch_folder
-from quaystone.sinks.tables import ensure_table
 from quaystone.sources.files import read_table, stream_files, table_path
 from quaystone.streaming.runner import await_all
 
@@ -49,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.trim(F.col("line"), F.lit(" \t\r\n"))
     rec = json_fields(text, schemas.CLINICAL_RECORD).alias("_r")
     parsed = lines.select("file_name", "line_no", "line", rec,
-                          F.json_object_keys(text).isNotNull().alias("_object"))
+                          is_json_object(text).alias("_object"))
     return parsed.select("file_name", "line_no", "line", "_object",
                          *[F.col("_r").getField(f).alias(f) for f in schemas.CLINICAL_RECORD.names])
 
@@ -92,7 +91,6 @@ def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_ro
     overwrites only its own folder and the anti join reads only the buckets
     the batch touches.
     """
-    ensure_table(spark, table, schemas.PATIENT, table_root)
     data = _batches(table_root, table)
     lines = stream_files(spark, source, schemas.CLINICAL_LINE)
     if transform is not None:
@@ -118,6 +116,21 @@ def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_ro
         classified.unpersist()
 
     await_all([append_batches(lines, checkpoint, write_batch, trigger)])
+    point_table_at_batches(spark, table, data)
+
+
+def point_table_at_batches(spark: SparkSession, table: str, data: str) -> None:
+    """Make ``table`` show the rows stored under ``data``, creating it if it is
+    missing."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table.rpartition('.')[0] or 'default'}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{data}'")
+    else:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PATIENT.fields)
+        # Folders of batches and buckets are read as plain files, so new ones need no registration.
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
+                  f"OPTIONS (recursiveFileLookup 'true') LOCATION '{data}'")
+    spark.catalog.refreshTable(table)
 
 
 def _batches(table_root: str, table: str) -> str:
