@@ -120,6 +120,36 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str,
     return out.drop("_rkey")
 
 
+def with_follow_ups(events: DataFrame, candidates: DataFrame, key: str, event_time: str,
+                    candidate_time: str, window: dt.timedelta, flags: dict[str, Column]) -> DataFrame:
+    """Add a boolean per ``flags`` item (name -> condition on candidates): whether
+    such a candidate has the event's ``key`` and lies from the event's time to
+    ``window`` later, both bounds included.  A NULL key or time gives false.
+
+    Time is cut into slots as wide as the window.  An event's window ends inside
+    the next slot, so the latest candidate of its own slot and the earliest of
+    the next decide.  Candidates shrink to these two times per key and slot
+    before the join, which meets each event once: no pairs are formed.
+    """
+    width = int(window.total_seconds() * 1_000_000)
+    et, ct = F.col(f"`{event_time}`"), F.col(f"`{candidate_time}`")
+    slot = F.floor(F.unix_micros(ct) / width)
+    times = (candidates.where(F.col(f"`{key}`").isNotNull() & ct.isNotNull())
+             .select(F.col(f"`{key}`").alias("_fkey"), ct.alias("_time"),
+                     *[cond.alias(f"_if_{name}") for name, cond in flags.items()],
+                     F.explode(F.array(slot, slot - 1)).alias("_fslot"), slot.alias("_own")))
+    same = F.col("_fslot") == F.col("_own")
+    bounds = times.groupBy("_fkey", "_fslot").agg(
+        *[F.max(F.when(same & F.col(f"_if_{n}"), F.col("_time"))).alias(f"_latest_{n}") for n in flags],
+        *[F.min(F.when(~same & F.col(f"_if_{n}"), F.col("_time"))).alias(f"_next_{n}") for n in flags])
+    out = events.withColumn("_slot", F.floor(F.unix_micros(et) / width)).join(
+        bounds, (F.col(f"`{key}`") == F.col("_fkey")) & (F.col("_slot") == F.col("_fslot")), "left")
+    found = {n: F.coalesce(F.col(f"_latest_{n}") >= et, F.lit(False))
+             | F.coalesce(F.col(f"_next_{n}") <= et + F.lit(window), F.lit(False)) for n in flags}
+    return out.select(*[events[f"`{c}`"] for c in events.columns],
+                      *[cond.alias(n) for n, cond in found.items()])
+
+
 def join_after(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                right_key_alias: str) -> DataFrame:
     """Inner join on ``key`` with ``right_time >= left_time`` and no upper

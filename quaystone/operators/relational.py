@@ -213,25 +213,15 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 _SPINE_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 7 * 86400}
 
 
-def _periods_between(part: str, start: dt.datetime, end: dt.datetime) -> int:
+def _steps_before(part: str, start: dt.datetime, end: dt.datetime) -> int:
+    """How many steps of ``part`` from ``start`` cover the time before ``end``."""
     if part in _SPINE_UNITS:
-        span = (end - start).total_seconds()
-        step = _SPINE_UNITS[part]
-        return max(0, -(-int(span) // step))
-    if part in ("month", "quarter", "year"):
-        months = (end.year - start.year) * 12 + (end.month - start.month)
-        step = {"month": 1, "quarter": 3, "year": 12}[part]
-        n = max(0, -(-months // step))
-        # The last candidate may fall on or after the end once days are compared.
-        while n > 0 and _add_months(start, (n - 1) * step) >= end:
-            n -= 1
-        return n
-    raise ValueError(f"unsupported date part {part!r}")
-
-
-def _add_months(d: dt.datetime, months: int) -> dt.datetime:
-    y, m = divmod(d.month - 1 + months, 12)
-    return d.replace(year=d.year + y, month=m + 1)
+        return -(-int((end - start).total_seconds()) // _SPINE_UNITS[part])
+    step = {"month": 1, "quarter": 3, "year": 12}.get(part)
+    if step is None:
+        raise ValueError(f"unsupported date part {part!r}")
+    # One more than the months between them; the caller drops what is past the end.
+    return ((end.year - start.year) * 12 + end.month - start.month) // step + 1
 
 
 def date_spine(spark: SparkSession, datepart: str, start_date: dt.date | dt.datetime,
@@ -240,25 +230,29 @@ def date_spine(spark: SparkSession, datepart: str, start_date: dt.date | dt.date
     (excluded), in column ``date_<datepart>``.
 
     Rows come from ``spark.range``, so the spine is generated in parallel.
+    Steps count from the start: a monthly spine from the 31st has the last day
+    of shorter months.
     """
     start = start_date if isinstance(start_date, dt.datetime) else \
         dt.datetime.combine(start_date, dt.time())
     end = end_date if isinstance(end_date, dt.datetime) else dt.datetime.combine(end_date, dt.time())
-    n = _periods_between(datepart, start, end)
+    n = max(0, _steps_before(datepart, start, end))
     unit = {"week": "DAY", "quarter": "MONTH"}.get(datepart, datepart.upper())
     mult = {"week": 7, "quarter": 3}.get(datepart, 1)
     start_lit = F.lit(start).cast("timestamp_ntz")
     value = F.timestamp_add(unit, F.col("id") * F.lit(mult), start_lit)
-    return spark.range(0, n).select(value.alias(f"date_{datepart}"))
+    return spark.range(0, n).select(value.alias(f"date_{datepart}")).where(
+        F.col(f"date_{datepart}") < F.lit(end).cast("timestamp_ntz"))
 
 
 # --- lookups -------------------------------------------------------------------
 
 def lookup_enrich(df: DataFrame, lookup: DataFrame, key: str, columns: Mapping[str, str],
-                  default: str | None = None) -> DataFrame:
-    """Left-join ``lookup`` on ``key`` and add ``columns`` (output name ->
-    lookup column), using ``default`` where a key is NULL or unknown."""
-    picked = lookup.select(_quoted(key).alias("_lk"),
+                  default: str | None = None, lookup_key: str | None = None) -> DataFrame:
+    """Left-join ``lookup`` on ``key`` (named ``lookup_key`` there, if it differs)
+    and add ``columns`` (output name -> lookup column), using ``default`` where a
+    key is NULL or unknown."""
+    picked = lookup.select(_quoted(lookup_key or key).alias("_lk"),
                            *[_quoted(src).alias(f"_lk_{out}") for out, src in columns.items()])
     joined = df.join(broadcast_if_small(picked), _quoted(key) == F.col("_lk"), "left")
     for out in columns:

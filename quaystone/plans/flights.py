@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystone import schemas
+from quaystone.functions.misc import haversine_distance
 from quaystone.functions.numeric import equal_width_bucket
 from quaystone.functions.time import parse_time
-from quaystone.operators.joins import first_at_or_after, join_after
+from quaystone.operators.joins import first_at_or_after, join_after, with_follow_ups
 from quaystone.operators.messages import (decode_envelope, encode_envelope, encode_json_messages,
                                           with_contract_check,
                                           frame_payload, json_fields, strip_schema_header)
+from quaystone.operators.relational import lookup_enrich
 from quaystone.session import ensure_utc, fresh_dir
 from quaystone.sinks.streams import append_files
 from quaystone.sinks.topics import publish, publish_stream, topic_path
@@ -32,6 +34,9 @@ from quaystone.streaming.runner import await_all
 BOOKINGS_TOPIC = "flight-bookings"
 PAYMENTS_TOPIC = "flight-payments"
 
+# Status of a payment that went through.
+SUCCEEDED = "succeeded"
+
 # Message contracts: allowed properties and their JSON types; none required.
 BOOKING_CONTRACT = {"booking_id": "string", "customer_id": "string", "flight_id": "string",
                     "booking_time": "string", "origin": "string", "destination": "string",
@@ -109,20 +114,29 @@ def strip_schema_header_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
-    """``topic, partition, offset, valid, reason`` for every message, after
+    """Every message with ``valid`` and, if rejected, the ``reason``, judged after
     removing schema headers; each topic has its own contract."""
     checked = with_contract_check(
-        messages.select("topic", "partition", "offset",
-                        frame_payload("value").cast("string").alias("_text")),
+        messages.withColumn("_text", frame_payload("value").cast("string")),
         F.col("_text"), {BOOKINGS_TOPIC: BOOKING_CONTRACT, PAYMENTS_TOPIC: PAYMENT_CONTRACT},
         F.col("topic"))
-    return checked.select("topic", "partition", "offset", F.col("reason").isNull().alias("valid"),
-                          "reason")
+    return checked.withColumn("valid", F.col("reason").isNull()).select(
+        *messages.columns, "valid", "reason")
+
 
+def validate_json_contract(spark: SparkSession, tables_dir: str,
+                           output_root: str | None = None) -> DataFrame:
+    """Split the flight messages by their contracts and return every message's
+    validity and reason.
 
-def validate_json_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and reason of every flight message."""
-    return validate_messages(read_table(spark, tables_dir, "flight_messages"))
+    One pass writes whole messages to two folders of ``<output_root>/messages``:
+    ``valid=true`` to pass on and ``valid=false`` for the rejected ones.
+    """
+    root = output_root or fresh_dir(spark, "message_contracts")
+    split = validate_messages(read_table(spark, tables_dir, "flight_messages"))
+    split.write.mode("overwrite").partitionBy("valid").parquet(f"{root}/messages")
+    return spark.read.schema(split.schema).parquet(f"{root}/messages").select(
+        "topic", "partition", "offset", "valid", "reason")
 
 
 # --- batch reports -----------------------------------------------------------------------
@@ -158,17 +172,16 @@ def unmatched_bookings(spark: SparkSession, tables_dir: str,
     """Bookings with no payment within the window, with their first later
     payment time (NULL if none).
 
-    The first payment at or after a booking comes from a forward as-of
-    scan per booking id; the booking is unmatched when that payment is
-    missing or later than the window.
+    The forward as-of scan for that later payment runs on the unpaid bookings
+    only, which are few.
     """
-    bookings = _distinct_bookings(spark, tables_dir)
     pays = _clean_payments(spark, tables_dir).select("booking_id", "payment_time").distinct()
-    firsts = first_at_or_after(bookings, pays, "booking_id", "booking_time", "payment_time",
-                               {"first_payment_time": F.col("payment_time")})
-    limit = F.col("booking_time") + F.lit(window)
-    return (firsts.where(F.col("first_payment_time").isNull() | (F.col("first_payment_time") > limit))
-            .select("booking_id", "booking_time", "customer_id", "price", "first_payment_time"))
+    unpaid = with_follow_ups(_distinct_bookings(spark, tables_dir), pays, "booking_id",
+                             "booking_time", "payment_time", window,
+                             {"_paid": F.lit(True)}).where(~F.col("_paid")).drop("_paid")
+    return first_at_or_after(unpaid, pays, "booking_id", "booking_time", "payment_time",
+                             {"first_payment_time": F.col("payment_time")}).select(
+        "booking_id", "booking_time", "customer_id", "price", "first_payment_time")
 
 
 def payment_match_rate(spark: SparkSession, tables_dir: str,
@@ -176,18 +189,10 @@ def payment_match_rate(spark: SparkSession, tables_dir: str,
     """Per booking date: bookings, those paid within the window, those with
     a 'succeeded' payment within it, and the match rate."""
     bookings = _distinct_bookings(spark, tables_dir).select("booking_id", "booking_time")
-    pays = _clean_payments(spark, tables_dir).select(
-        "booking_id", "payment_time",
-        (F.col("payment_status") == "succeeded").alias("_ok")).distinct()
-    firsts = first_at_or_after(
-        bookings, pays, "booking_id", "booking_time", "payment_time",
-        {"_first": F.col("payment_time"),
-         "_first_ok": F.when(F.col("_ok"), F.col("payment_time"))})
-    limit = F.col("booking_time") + F.lit(window)
-    flags = firsts.select(F.to_date("booking_time").alias("booking_date"),
-                          (F.col("_first") <= limit).alias("_m"),
-                          (F.col("_first_ok") <= limit).alias("_s"))
-    daily = flags.groupBy("booking_date").agg(
+    flagged = with_follow_ups(bookings, _payments(spark, tables_dir), "booking_id", "booking_time",
+                              "payment_time", window,
+                              {"_m": F.lit(True), "_s": F.col("payment_status") == SUCCEEDED})
+    daily = flagged.groupBy(F.to_date("booking_time").alias("booking_date")).agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count(F.when(F.col("_m"), 1)).alias("matched"),
         F.count(F.when(F.col("_s"), 1)).alias("succeeded"))
@@ -195,6 +200,37 @@ def payment_match_rate(spark: SparkSession, tables_dir: str,
                         (F.col("matched") / F.col("bookings")).cast("double").alias("match_rate"))
 
 
+def route_revenue(spark: SparkSession, tables_dir: str,
+                  window: dt.timedelta = MATCH_WINDOW) -> DataFrame:
+    """Per route (origin to destination; the way back is another route): bookings,
+    those with a succeeded payment within the window, their revenue, the distance
+    in miles and the revenue per mile.
+
+    Exact repeats of a booking count once.  The distance is NULL where an airport
+    is unknown or lacks coordinates, the revenue per mile also where it is 0.
+    """
+    ensure_utc(spark)
+    booked = (typed_bookings(read_table(spark, tables_dir, "bookings").distinct())
+              .where(F.col("booking_id").isNotNull() & F.col("origin").isNotNull()
+                     & F.col("destination").isNotNull()))
+    flagged = with_follow_ups(booked, _payments(spark, tables_dir), "booking_id", "booking_time",
+                              "payment_time", window,
+                              {"_paid": F.col("payment_status") == SUCCEEDED})
+    price = F.when(F.col("_paid"), F.col("price").cast("double"))
+    routes = flagged.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("bookings"), F.count(F.when(F.col("_paid"), 1)).alias("paid"),
+        F.coalesce(F.sum(price), F.lit(0.0)).alias("revenue"))
+    airports = read_table(spark, tables_dir, "airports")
+    for end in ("origin", "destination"):
+        routes = lookup_enrich(routes, airports, end,
+                               {f"{end}_lat": "latitude", f"{end}_lon": "longitude"},
+                               lookup_key="airport_code")
+    distance = haversine_distance("origin_lat", "origin_lon", "destination_lat", "destination_lon")
+    return routes.withColumn("distance_mi", distance).select(
+        "origin", "destination", "bookings", "paid", "revenue", "distance_mi",
+        F.try_divide("revenue", "distance_mi").alias("revenue_per_mile"))
+
+
 def price_buckets(spark: SparkSession, tables_dir: str, low: float = 1000, high: float = 10000,
                   buckets: int = 10) -> DataFrame:
     """Each booking's ticket price in ``buckets`` equal-width buckets over

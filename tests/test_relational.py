@@ -80,7 +80,11 @@ def test_series_and_spine(spark):
     assert [r[0].date() for r in days.collect()] == [dt.date(2024, 2, 27), dt.date(2024, 2, 28),
                                                      dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
     months = R.date_spine(spark, "month", dt.date(2024, 1, 31), dt.date(2024, 4, 1))
-    assert len(months.collect()) == 3
+    assert [r[0].date() for r in months.collect()] == [dt.date(2024, 1, 31), dt.date(2024, 2, 29),
+                                                       dt.date(2024, 3, 31)]
+    months = R.date_spine(spark, "month", dt.date(2024, 1, 1), dt.date(2024, 2, 15))
+    assert [r[0].date() for r in months.collect()] == [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    assert R.date_spine(spark, "month", dt.date(2024, 5, 1), dt.date(2024, 2, 1)).count() == 0
 
 
 def test_global_row_number_matches_sort(spark):
