@@ -68,6 +68,14 @@ def monthly_quantity_of(fact: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity")))
 
 
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """Revenue, rows with a revenue, and quantity by every report key: a small
+    table from which the monthly sums and means follow without reading sales."""
+    return fact.groupBy("year", "month", "location", "category", "state_code").agg(
+        F.sum("revenue").alias("revenue"), F.count("revenue").alias("revenue_rows"),
+        F.sum("quantity").alias("quantity"))
+
+
 def monthly_quantity_change_of(monthly: DataFrame) -> DataFrame:
     """Change against the previous month present for the same location.
 
@@ -131,18 +139,24 @@ def revenue_scale_stats(spark: SparkSession, tables_dir: str, year: int = 2024,
     """One row of color-scale bounds: min, exact median and max of the
     state means, and the largest category mean of ``year``/``month``.
 
-    Both inputs are aggregates; they are stacked and reduced by one global
-    aggregate instead of being joined.
+    Sales are read once: their monthly totals are grouped by state and by
+    location and category in one pass, then reduced to the row of bounds.
     """
-    fact = report_sales(spark, tables_dir)
-    states = avg_revenue_by_state_of(fact).select(F.lit("state").alias("kind"), "revenue_avg")
-    cats = (filter_period(avg_revenue_by_category_of(fact), year, month)
-            .select(F.lit("category").alias("kind"), "revenue_avg"))
-    both = states.unionByName(cats)
-    st = F.when(F.col("kind") == "state", F.col("revenue_avg"))
-    ct = F.when(F.col("kind") == "category", F.col("revenue_avg"))
-    return both.agg(F.min(st).alias("state_min"), F.median(st).cast("double").alias("state_median"),
-                    F.max(st).alias("state_max"), F.max(ct).alias("category_max"))
+    by_state = ["year", "month", "state_code"]
+    by_category = ["year", "month", "location", "category"]
+    mean = F.try_divide(F.sum("revenue").cast("double"), F.sum("revenue_rows"))
+    means = (monthly_totals(report_sales(spark, tables_dir))
+             .withColumns({f"_no_{c}": F.col(c).isNull() for c in ("state_code", "location", "category")})
+             .dropna(subset=["year", "month"])
+             .groupingSets([[*by_state, "_no_state_code"], [*by_category, "_no_location", "_no_category"]],
+                           *by_category, "state_code", "_no_state_code", "_no_location", "_no_category")
+             .agg(mean.alias("revenue_avg")))
+    # A flag is NULL in the grouping that does not use it.
+    st = F.when(~F.col("_no_state_code"), F.col("revenue_avg"))
+    ct = F.when(~F.col("_no_location") & ~F.col("_no_category") & (F.col("year") == year)
+                & (F.col("month") == month), F.bround("revenue_avg", 0))
+    return means.agg(F.min(st).alias("state_min"), F.median(st).cast("double").alias("state_median"),
+                     F.max(st).alias("state_max"), F.max(ct).alias("category_max"))
 
 
 def distinct_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
