@@ -184,13 +184,25 @@ def check_exclusive_ranges(df: DataFrame, lower_bound_column: str, partition_by:
 
 def check_sequential_integers(values: DataFrame, column: str, interval: int = 1) -> DataFrame:
     """Distinct integer values whose predecessor is not ``value - interval``,
-    as ``value, previous``; the smallest value passes.  The predecessor
-    comes from a range-partitioned numbering (see ``previous_value``),
-    never from a one-task window."""
-    distinct = values.select(_q(column).alias("value")).where(F.col("value").isNotNull()).distinct()
-    with_prev = previous_value(distinct, "value", "previous")
-    return with_prev.where(F.col("previous").isNotNull()
-                           & (F.col("previous") != F.col("value") - F.lit(interval)))
+    as ``value, previous``; the smallest value passes.
+
+    For steps of one, a single aggregation finds the edges of each unbroken run:
+    its first value, and the place after its last.  Only edges are then put in
+    order, where the edge before a first value ends the run before it.
+    """
+    value = _q(column).cast("bigint")
+    if interval != 1:
+        distinct = values.select(value.alias("value")).where(F.col("value").isNotNull()).distinct()
+        return previous_value(distinct, "value", "previous").where(
+            F.col("previous") != F.col("value") - F.lit(interval))
+    marks = values.select(F.explode(F.array(
+        F.struct(value.alias("at"), F.lit(True).alias("held")),
+        F.struct(F.try_add(value, F.lit(1)).alias("at"), F.lit(False).alias("held")))).alias("m"))
+    edges = (marks.where(F.col("m.at").isNotNull()).groupBy(F.col("m.at").alias("at"))
+             .agg(F.bool_or("m.held").alias("first"), F.bool_and("m.held").alias("_only_held"))
+             .where(F.col("first") == F.col("_only_held")))
+    return previous_value(edges, "at", "_before").where(F.col("first") & F.col("_before").isNotNull()).select(
+        F.col("at").alias("value"), (F.col("_before") - 1).alias("previous"))
 
 
 def check_unique_combination(df: DataFrame, columns: Sequence[str]) -> DataFrame:

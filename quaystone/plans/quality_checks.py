@@ -122,7 +122,7 @@ def check_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale ids that do not follow their predecessor by one."""
     tid = F.col("transaction_id")
     numbers = (_t(spark, tables_dir, "retail_txns")
-               .where(tid.rlike(r"^T[0-9]+$"))
+               .where(tid.rlike(r"\AT[0-9]+\z"))
                .select(F.substring(tid, 2, 1 << 30).try_cast("bigint").alias("n")))
     return Q.check_sequential_integers(numbers, "n", 1).select("value", "previous")
 
