@@ -7,5 +7,4 @@
 * ``avro``       - Avro values of flat records.
 * ``quality``    - data-quality checks returning violations.
 * ``ranking``    - global row numbers and predecessors without a one-task sort.
-* ``lateness``   - which rows an event-time watermark would drop.
 """

@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quaystone import schemas
 from quaystone.functions.text import ends_with_word
@@ -24,13 +25,18 @@ from quaystone.operators.messages import is_json_object, json_fields
 from quaystone.operators.relational import lookup_enrich
 from quaystone.session import ensure_utc, fresh_dir
 from quaystone.sinks.streams import append_batches, batch_folder
-from quaystone.sources.files import read_table, stream_files, table_path
+from quaystone.sinks.tables import point_table
+from quaystone.sources.files import read_table, stream_files, stream_text_lines, table_path
 from quaystone.streaming.runner import await_all
 
 # Every diagnosis kept ends in this word.
 KEPT_DISEASE_SUFFIX = "cancer"
 UNKNOWN = "Unknown"
 
+# Why a line was not loaded.
+UNREADABLE, NOT_KEPT, BAD_DATE = "not a JSON object", "not kept", "unreadable diagnosis_date"
+OUTCOME = T.StructType([*schemas.CLINICAL_LINE.fields[:2], T.StructField("reason", T.StringType())])
+
 # Patient rows as stored: a folder per micro-batch, then per file bucket.
 FILE_BUCKETS = 64
 STORED_PATIENT = ", ".join(f"{f.name} {f.dataType.simpleString()}"
@@ -59,10 +65,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(lines)
     date = parse_date_any("diagnosis_date")
     cancer = F.coalesce(ends_with_word("disease", KEPT_DISEASE_SUFFIX), F.lit(False))
-    reason = (F.when(~F.col("_object"), F.lit("not a JSON object"))
-              .when(~cancer, F.lit("not kept"))
+    reason = (F.when(~F.col("_object"), F.lit(UNREADABLE))
+              .when(~cancer, F.lit(NOT_KEPT))
               .when(F.col("diagnosis_date").isNotNull() & date.isNull(),
-                    F.lit("unreadable diagnosis_date")))
+                    F.lit(BAD_DATE)))
     return parsed.withColumn("reason", reason).withColumn("diagnosis_date_value", date)
 
 
@@ -79,11 +85,14 @@ def loaded_diagnoses(lines: DataFrame) -> DataFrame:
 
 def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_root: str,
                           rejects: str, checkpoint: str, trigger: dict | None = None,
-                          transform: Callable[[Column], Column] | None = None) -> None:
+                          transform: Callable[[Column], Column] | None = None,
+                          text: bool = False, outcomes: str | None = None) -> None:
     """Process each newly arrived file of clinical lines exactly once.
 
     ``source`` is a folder (or file) of ``file_name, line_no, line`` record
-    files.  ``transform`` optionally rewrites each line first, or drops it by
+    files, or with ``text`` a folder of plain text files.  ``outcomes`` names a
+    folder that keeps what became of every line (see ``load_audit_of``).
+    ``transform`` optionally rewrites each line first, or drops it by
     returning NULL (see ``operators.lines``).  Lines delivered twice are
     loaded once: within a batch by a dedup, across batches by an anti join
     with the earlier lines of the same file buckets only.  Loaded rows are
@@ -92,7 +101,7 @@ def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_ro
     the batch touches.
     """
     data = _batches(table_root, table)
-    lines = stream_files(spark, source, schemas.CLINICAL_LINE)
+    lines = stream_text_lines(spark, source) if text else stream_files(spark, source, schemas.CLINICAL_LINE)
     if transform is not None:
         lines = transform_lines(lines, transform)
 
@@ -110,27 +119,16 @@ def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_ro
         # execution splits a bucket that holds very many lines.
         (kept.hint("rebalance", "file_bucket").write.mode("overwrite").partitionBy("file_bucket")
          .parquet(batch_folder(data, batch_id)))
-        (classified.where(F.col("reason").isNotNull() & (F.col("reason") != "not kept"))
+        (classified.where(F.col("reason").isNotNull() & (F.col("reason") != NOT_KEPT))
          .select("file_name", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(batch_folder(rejects, batch_id)))
+        if outcomes:
+            classified.select(*OUTCOME.names).write.mode("overwrite").parquet(
+                batch_folder(outcomes, batch_id))
         classified.unpersist()
 
     await_all([append_batches(lines, checkpoint, write_batch, trigger)])
-    point_table_at_batches(spark, table, data)
-
-
-def point_table_at_batches(spark: SparkSession, table: str, data: str) -> None:
-    """Make ``table`` show the rows stored under ``data``, creating it if it is
-    missing."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {table.rpartition('.')[0] or 'default'}")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{data}'")
-    else:
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PATIENT.fields)
-        # Folders of batches and buckets are read as plain files, so new ones need no registration.
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
-                  f"OPTIONS (recursiveFileLookup 'true') LOCATION '{data}'")
-    spark.catalog.refreshTable(table)
+    point_table(spark, table, schemas.PATIENT, data, nested=True)
 
 
 def _batches(table_root: str, table: str) -> str:
@@ -157,6 +155,28 @@ def clinical_file_ingest(spark: SparkSession, tables_dir: str, output_root: str
     return read_patients(spark, root, table)
 
 
+def load_audit_of(outcomes: DataFrame) -> DataFrame:
+    """Per file: its lines, and how many were unreadable, of another disease, with
+    a bad date, or loaded.  Lines delivered twice count once."""
+    def lines_with(reason: str) -> Column:
+        return F.count_if(F.col("reason") == reason)
+
+    return outcomes.dropDuplicates(["file_name", "line_no"]).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), lines_with(UNREADABLE).alias("unreadable"),
+        lines_with(NOT_KEPT).alias("passed_over"), lines_with(BAD_DATE).alias("bad_date"),
+        F.count_if(F.col("reason").isNull()).alias("loaded"))
+
+
+def clinical_load_audit(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                        table: str = "clinical.audited_patients") -> DataFrame:
+    """Ingest the clinical files and account for every line of each."""
+    ensure_utc(spark)
+    root = output_root or fresh_dir(spark, "clinical_audit")
+    ingest_clinical_files(spark, table_path(tables_dir, "clinical_lines"), table, root,
+                          f"{root}/rejects", f"{root}/checkpoint", outcomes=f"{root}/outcomes")
+    return load_audit_of(spark.read.schema(OUTCOME).parquet(f"{root}/outcomes"))
+
+
 def diagnosis_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed record (no disease filter, each line once) with the
     lookup's disease, treatment and doctor, 'Unknown' for unknown codes."""

@@ -44,6 +44,20 @@ def _column_names(schema: T.StructType | str) -> list[str]:
     return [part.strip().split()[0].strip("`") for part in re.split(r",(?![^()]*\))", schema)]
 
 
+def _normal_ddl(ddl: str) -> str:
+    return re.sub(r"[`\s]", "", ddl).lower()
+
+
+def _declared(spark: SparkSession, table: str) -> str:
+    """The table's columns and declared types, in the form of ``_normal_ddl``."""
+    columns = []
+    for row in spark.sql(f"DESCRIBE TABLE {table}").collect():
+        if not row.col_name or row.col_name.startswith("#"):
+            break
+        columns.append(f"{row.col_name}{row.data_type}")
+    return _normal_ddl(",".join(columns))
+
+
 def ensure_table(spark: SparkSession, table: str, schema: T.StructType | str,
                  location_root: str) -> None:
     """Create the namespace and the typed table if they are missing.
@@ -64,15 +78,18 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, schema: T.Stru
                   location_root: str) -> DataFrame:
     """Replace the contents of ``table`` with ``df`` and return the table.
 
-    Creates the namespace and the typed table on first use.  The columns of
-    ``df`` are written in the table's order; nothing from earlier loads
-    remains visible.
+    Creates the namespace and the typed table on first use.  A table declared
+    otherwise than ``schema`` is declared anew; its earlier files stay on disk.
+    Nothing from earlier loads remains visible.
     """
     _ensure_namespace(spark, table)
-    exists = spark.catalog.tableExists(table)
-    columns = spark.table(table).columns if exists else _column_names(schema)
     location = _new_location(location_root, table)
-    df.select(*[f"`{c}`" for c in columns]).write.parquet(location)
+    df.select(*[f"`{c}`" for c in _column_names(schema)]).write.parquet(location)
+    exists = spark.catalog.tableExists(table)
+    if exists and _declared(spark, table) != _normal_ddl(_ddl(schema)):
+        # The table is external: dropping its entry removes no file.
+        spark.sql(f"DROP TABLE {table}")
+        exists = False
     if exists:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
@@ -82,6 +99,20 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, schema: T.Stru
     return spark.table(table)
 
 
+def point_table(spark: SparkSession, table: str, schema: T.StructType | str, location: str,
+                nested: bool = False) -> DataFrame:
+    """Make ``table`` show the Parquet files at ``location``, which a stream may go
+    on filling, and return it; ``nested`` includes files in subfolders."""
+    _ensure_namespace(spark, table)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        option = "OPTIONS (recursiveFileLookup 'true') " if nested else ""
+        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING parquet {option}LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def append_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Append ``df`` to an existing table by column name."""
     columns = spark.table(table).columns

@@ -146,24 +146,36 @@ def test_running_min_splits_hot_key(spark):
     assert {(r.k, r.t): r.m for r in got} == want
 
 
-def test_late_rows_match_per_row_watermark(spark):
-    from quaystone.operators.lateness import flag_late_rows, with_arrival_order
-    rnd = random.Random(5)
+def test_sequence_breaks(spark):
+    from quaystone.operators.quality import check_sequential_integers
+    top = 2 ** 63 - 1
+    values = [1, 2, 2, 3, 7, 9, 10, None, top]
+    df = spark.createDataFrame([(v,) for v in values], "n bigint").repartition(3)
+    assert sorted(tuple(r) for r in check_sequential_integers(df, "n").collect()) == [
+        (7, 3), (9, 7), (top, 10)]
+    by_two = check_sequential_integers(df.where("n < 8"), "n", 2).collect()
+    assert sorted(tuple(r) for r in by_two) == [(2, 1), (3, 2), (7, 3)]
+    assert check_sequential_integers(df.where("false"), "n").count() == 0
+
+
+def test_follow_ups_at_the_bounds(spark):
+    from quaystone.operators.joins import with_follow_ups
+    rnd = random.Random(3)
     base = dt.datetime(2024, 1, 1)
-    times = [base + dt.timedelta(minutes=rnd.randint(0, 600)) for _ in range(500)]
-    times[7] = None
-    # Slices keep their order, so arrival order is the list order across partitions.
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, ts timestamp")
-    assert df.rdd.getNumPartitions() > 1
-    tagged = with_arrival_order(df)
-    got = {r.i: r.late for r in flag_late_rows(tagged, "ts", dt.timedelta(minutes=30)).collect()}
-    seen, want = None, {}
-    for i, t in enumerate(times):
-        mark = None if seen is None else seen - dt.timedelta(minutes=30)
-        want[i] = bool(t is not None and mark is not None and t <= mark)
-        if t is not None:
-            seen = t if seen is None else max(seen, t)
-    assert got == want and any(want.values())
+    hour = dt.timedelta(hours=1)
+
+    def when():
+        return rnd.choice([None, *[base + dt.timedelta(minutes=30 * rnd.randint(0, 40))] * 9])
+
+    events = [(i, rnd.choice(["a", "b", None]), when()) for i in range(60)]
+    later = [(rnd.choice(["a", "b", None]), when(), rnd.random() < 0.3) for _ in range(12)]
+    got = with_follow_ups(spark.createDataFrame(events, "i int, k string, t timestamp"),
+                          spark.createDataFrame(later, "k string, u timestamp, ok boolean"),
+                          "k", "t", "u", hour, {"any": F.lit(True), "good": F.col("ok")}).collect()
+    assert len(got) == len(events)
+    for r in got:
+        hits = [ok for k, u, ok in later if None not in (k, u, r.t) and k == r.k and r.t <= u <= r.t + hour]
+        assert (r["any"], r["good"]) == (bool(hits), any(hits))
 
 
 def test_catalog_pattern_and_prefix(spark, sf001):

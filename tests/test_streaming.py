@@ -47,6 +47,20 @@ def test_watermark_dedup_over_three_batches(spark, scratch_dir):
     assert rows_dropped_by_watermark(q) == 2
 
 
+def test_late_rows_are_counted_per_batch(spark, scratch_dir):
+    src = f"{scratch_dir}/src"
+    _write_batches(spark, src, [
+        [(1, "a", "2024-01-01 10:00:00"), (1, None, "2024-01-01 23:00:00")],
+        [(2, "b", "2024-01-01 08:00:00"), (2, "c", "2024-01-01 12:00:00")],
+        [(3, "d", "2024-01-01 09:00:00"), (3, "d", "2024-01-01 09:00:00"), (3, "e", "2024-01-01 09:00:01"),
+         (3, "f", "no time")],
+        [(4, None, "2024-01-01 09:00:00")],
+    ], retail_streams.RECORD_FILE)
+    got = retail_streams.record_lateness(spark, {"bookings": src}, {"bookings": "1 hour"})
+    assert [tuple(r) for r in got.orderBy("file_no").collect()] == [
+        ("bookings", 1, 1, 0), ("bookings", 2, 2, 0), ("bookings", 3, 4, 2), ("bookings", 4, 0, 0)]
+
+
 # Made-up booking and payments for the test, one payment at each bound.
 BOOKINGS = [("B1", "C1", "F1", _t(10), "AAA", "BBB", 1000.0)]
 PAYMENTS = [("P0", "B1", _t(9, 59, 59), "card", "succeeded"),
