@@ -17,6 +17,7 @@ import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def merge(text: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Tokens by definition: merge the neighbours of lowest rank until none merge."""
+def merge(text: bytes, ranks: dict[bytes, int], below: int | None = None) -> list[bytes]:
+    """Tokens by definition: merge the neighbours of lowest rank until none merge.
+    With ``below``, only merges of lower rank are made."""
     parts = [text[i:i + 1] for i in range(len(text))]
+    none = len(ranks) if below is None else below
     while len(parts) > 1:
-        rank, i = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == len(ranks):
+        rank, i = min((ranks.get(a + b, none), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank >= none:
             break
         parts[i:i + 2] = [parts[i] + parts[i + 1]]
     return parts
@@ -50,14 +53,12 @@ class State:
     """What was read since the last emitted token.
 
     ``open`` has the places in ``pending`` from which a token may still grow, each
-    with the tokens that lead there from the start of ``pending``; ``final`` has
-    the ids that complete the word if it ends here.
+    with the tokens that lead there from the start of ``pending``.
     """
-    __slots__ = ("number", "before", "pending", "open", "final")
+    __slots__ = ("number", "before", "pending", "open")
 
-    def __init__(self, number: int, before: bytes, pending: bytes,
-                 places: tuple[tuple[int, tuple[bytes, ...]], ...], final: tuple[int, ...]):
-        self.number, self.before, self.pending, self.open, self.final = number, before, pending, places, final
+    def __init__(self, number: int, before: bytes, pending: bytes, places: list[tuple[int, tuple[bytes, ...]]]):
+        self.number, self.before, self.pending, self.open = number, before, pending, places
 
 
 class Transducer:
@@ -66,62 +67,88 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {token[:i] for token in ranks for i in range(len(token))}
+        self.halves: dict[bytes, list[bytes]] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.start = State(0, b"", b"", ((0, ()),), ())
-        self.states = {(b"", b""): self.start}
+        self.start = State(0, b"", b"", [(0, ())])
+        self.states: dict[tuple[bytes, bytes], State] = {}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
         # By state number and byte: the next state and the ids emitted on the way.
         self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
 
+    def _halves(self, token: bytes) -> list[bytes]:
+        """The two tokens that the last merge of ``token`` joined."""
+        known = self.halves.get(token)
+        if known is None:
+            known = self.halves[token] = merge(token, self.ranks, below=self.ranks[token])
+        return known
+
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether two neighbouring tokens never merge across their border.
+
+        Undoes their merges from the last to the first.  A merge across the
+        border wins if its rank is lower than that of the merge undone last, or
+        equal and further left.
+        """
+        ranks = self.ranks
+        limit = len(ranks)
+        while ranks.get(left + right, limit) >= limit:
+            if len(left) == len(right) == 1:
+                return True
+            if len(right) == 1 or len(left) > 1 and ranks[left] > ranks[right]:
+                limit, left = ranks[left], self._halves(left)[-1]
+            else:
+                limit, right = ranks[right] + 1, self._halves(right)[0]
+        return False
+
     def _fits(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens can stand side by side."""
         if not left:
             return True
         known = self.pairs.get((left, right))
         if known is None:
-            known = self.pairs[left, right] = merge(left + right, self.ranks) == [left, right]
+            known = self.pairs[left, right] = self._stay_apart(left, right)
         return known
 
-    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        text = state.pending + bytes((byte,))
+    def _tokens(self, state: State, text: bytes) -> tuple[bytes, ...]:
+        """The tokens of ``text``, which is what the state holds and one more byte."""
         for place, path in state.open:
             token = text[place:]
             if token in self.ranks and self._fits(path[-1] if path else state.before, token):
-                whole = (*path, token)
-                break
-        else:
-            raise ValueError(f"no token ends after {text!r}")
+                return *path, token
+        raise ValueError(f"no token ends after {text!r}")
+
+    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+        text = state.pending + bytes((byte,))
+        whole = self._tokens(state, text)
         places = [(i, p) for i, p in state.open if text[i:] in self.prefixes]
         places.append((len(text), whole))
-        # Tokens that all open places share are final.
-        paths = [p for _, p in places]
-        shared = 0
-        while all(len(p) > shared and p[shared] == paths[0][shared] for p in paths):
-            shared += 1
-        done = paths[0][:shared]
-        size = sum(map(len, done))
-        before = done[-1] if done else state.before
-        key = (before, text[size:])
-        following = self.states.get(key)
+        before, done = state.before, ()
+        if places[0][1]:
+            # Tokens that all open places share are final.
+            done = tuple(commonprefix([p for _, p in places]))
+            if done:
+                before, size = done[-1], sum(map(len, done))
+                text = text[size:]
+                places = [(i - size, p[len(done):]) for i, p in places]
+        following = self.states.get((before, text))
         if following is None:
-            following = self.states[key] = State(
-                len(self.states), before, text[size:], tuple((i - size, p[shared:]) for i, p in places),
-                tuple(self.ranks[t] for t in whole[shared:]))
-        result = self.moves[state.number << 8 | byte] = following, tuple(self.ranks[t] for t in done)
+            following = self.states[before, text] = State(len(self.states) + 1, before, text, places)
+        result = self.moves[state.number << 8 | byte] = following, tuple([self.ranks[t] for t in done])
         return result
 
     def encode(self, word: bytes) -> list[int]:
         if len(self.moves) > MAX_TRANSITIONS:
             self.reset()
         state, ids, moves = self.start, [], self.moves
-        for byte in word:
+        for byte in word[:-1]:
             found = moves.get(state.number << 8 | byte)
             state, done = found or self._step(state, byte)
             if done:
                 ids += done
-        ids += state.final
+        # The last byte needs no state of its own: nothing follows it.
+        ids += [self.ranks[t] for t in self._tokens(state, state.pending + word[-1:])] if word else ()
         return ids
 
 

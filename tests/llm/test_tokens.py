@@ -113,10 +113,12 @@ def test_empty_tables(spark, docs, scratch_dir):
     assert byte_bpe.round_trip(none, default_path("byte_bpe_50k.tiktoken")).count() == 0
 
 
-def test_transducer_gives_the_tokens_of_merging():
-    ranks = byte_bpe.read_ranks(default_path("byte_bpe_50k.tiktoken"))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_transducer_gives_the_tokens_of_merging(name):
+    ranks = byte_bpe.read_ranks(default_path(name))
     transducer, rng = byte_bpe.Transducer(ranks), random.Random(3)
     words = [bytes(rng.choices(b"aehinorst \xc3\xa9", k=rng.randint(1, 24))) for _ in range(3000)]
+    words += [bytes(rng.choices(b"ab", k=rng.randint(1, 40))) for _ in range(500)] + [b"a" * n for n in range(40)]
     for word in words + rng.sample(sorted(ranks), 2000):
         assert transducer.encode(word) == [ranks[t] for t in byte_bpe.merge(word, ranks)]
 
