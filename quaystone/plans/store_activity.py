@@ -1,4 +1,5 @@
-"""Store activity: days without sales, and monthly sales beside stock movements."""
+"""Store activity: days without sales, monthly sales beside stock movements, and
+the weekly balance of units received and sold."""
 
 from __future__ import annotations
 
@@ -7,7 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaystone.functions.numeric import line_revenue, safe_add, safe_divide, safe_subtract
 from quaystone.functions.time import parse_time
+from quaystone.operators.relational import date_spine
 from quaystone.plans.retail_tables import CALENDAR_END, CALENDAR_START
 from quaystone.plans.sales import distinct_sales
 from quaystone.session import ensure_utc
@@ -64,3 +67,33 @@ def store_stock_reconciliation(spark: SparkSession, tables_dir: str,
     return filled.select("*", (F.col("outbound") - F.col("units")).alias("unexplained"),
                          F.try_divide(F.col("revenue").cast("double"),
                                       F.col("units").cast("double")).alias("avg_price"))
+
+
+def weekly_supply(spark: SparkSession, tables_dir: str,
+                  start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Units received and sold by all stores in each week of the calendar, quiet
+    weeks included.  ``surplus`` is what was received beyond the units sold, and
+    ``avg_price`` is NULL in weeks without sales.
+
+    Weeks are counted from ``start``.  Both streams shrink to one partial row per
+    week and task before they are shuffled.
+    """
+    ensure_utc(spark)
+    sales = distinct_sales(read_table(spark, tables_dir, "retail_txns"))
+    moves = (read_table(spark, tables_dir, "stock_moves")
+             .where(F.col("inventory_id").isNotNull() & (F.col("quantity_change") > 0)).distinct())
+    day = F.to_date("timestamp")
+    week = F.date_add(F.lit(start), (F.floor(F.date_diff(day, F.lit(start)) / 7) * 7).cast("int"))
+    weekly = (sales.select("timestamp", F.col("quantity").alias("sold"),
+                           line_revenue("quantity", "unit_price").alias("revenue"))
+              .unionByName(moves.select(parse_time("timestamp").alias("timestamp"),
+                                        F.col("quantity_change").alias("received")),
+                           allowMissingColumns=True)
+              .where(day.between(F.lit(start), F.lit(end)))
+              .groupBy(week.alias("week"))
+              .agg(*[F.sum(c).alias(c) for c in ("received", "sold", "revenue")]))
+    weeks = date_spine(spark, "week", start, end + dt.timedelta(days=1))
+    return (weeks.select(F.col("date_week").cast("date").alias("week")).join(weekly, "week", "left")
+            .select("week", *[safe_add(c).alias(c) for c in ("received", "sold", "revenue")],
+                    safe_subtract("received", "sold").alias("surplus"),
+                    safe_divide("revenue", "sold").alias("avg_price")))
