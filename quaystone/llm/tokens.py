@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 # Chunks whose ids a worker keeps, about 200 bytes each; all go when it is full.
 MAX_CACHED = 1_200_000
+MAX_RECENT = 20_000
 
 # How byte-level tokenizers split text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,6 +54,8 @@ class ChunkCache(dict):
     def __init__(self, encode_word: Callable[[str], bytes], pattern: str = WORD_PATTERN):
         super().__init__()
         self.encode_word = encode_word
+        # For words that do not follow a space, above all punctuation marks.
+        self.encode_recent = lru_cache(maxsize=MAX_RECENT)(encode_word)
         self.words_of = regex.compile(pattern).findall
 
     def __missing__(self, chunk: str) -> bytes:
@@ -61,7 +64,7 @@ class ChunkCache(dict):
         return ids
 
     def _text(self, text: str) -> bytes:
-        return b"".join([self[w[1:]] if w[0] == " " and w[1:].isalpha() else self.encode_word(w)
+        return b"".join([self[w[1:]] if w[0] == " " and w[1:].isalpha() else self.encode_recent(w)
                          for w in self.words_of(text)])
 
     def encode(self, text: str | None) -> bytes:
