@@ -1,14 +1,16 @@
 """Main text of web pages by templates deduced from pages of one host.
 
-Pages of a host come from a template: elements that always occur together,
-equally often on each page, belong to it.  For every element, named by its tag,
-classes and parents, the number of times it occurs on each page is its
-occurrence vector, and elements with equal vectors form a class.  Classes found
-on most pages of the host make up the template, nested as their elements are.
-Of the slots between them, the one that holds the article is the template's
-article element or, if it has none, the element that holds most text.  The text
-in that slot is extracted, without parts whose markup says that they are
-something else.
+Pages of a host come from a template: what always occurs together, equally often
+on each page, belongs to it.  For every element and every text, told apart by
+where they stand, the number of times it occurs on each page is its occurrence
+vector, and what has equal vectors forms a class.  Texts of a class that is found
+on most pages and also has elements are the template's own.  Nested in its
+elements are slots; those that hold nothing but the template's own text are
+left out, and those whose content varies are extracted whole.
+
+Markup settles what vectors leave open: parts that say that they are something
+else are left out, and an article element that holds most of the text found is
+taken alone.
 
 Vectors are compared by a hash that is summed up page by page, so a host with a
 large share of all pages is counted in parallel.
@@ -18,10 +20,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ from quaystone.llm.url_filter import url_host
 
 # Hosts whose templates are sent to every task; a longer list is joined by shuffling.
 MAX_BROADCAST_HOSTS = 500_000
+# Fewer different pages do not tell a template from an article that was published twice.
+MIN_PAGES = 3
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
@@ -49,21 +55,43 @@ OTHER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar", "footer", "header",
                "comment", "comments", "related", "share", "social"}
 ARTICLE_TAGS = ("article", "main")
-
-
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """Text blocks in page order as ``(elements around, other part, text)``.
-
-    An element is written as its tag and the words of its classes, id and role.
-    White space in a block is one space and character references are decoded;
-    empty blocks are left out.  Elements left open end with those around them.
+# Elements that are part of the text around them and no slot of their own.
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "thead", "tbody",
+             "tfoot", "caption", "blockquote", "pre"}
+
+
+@dataclass(slots=True)
+class Element:
+    """An element of one page; ``place`` is the same for its like on other pages."""
+    tag: str
+    names: list[str]
+    parent: int
+    path: str = ""
+    named: str = ""
+    chars: int = 0
+    other: bool = False
+
+    @property
+    def place(self) -> str:
+        return f"{self.path} {self.named}"
+
+
+def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
+    """The elements of a page, outer ones first, and its text blocks in order,
+    each with the position of the element around it.
+
+    The first element stands for the page.  White space in a block is one space
+    and character references are decoded; empty blocks are left out.  Elements
+    left open end with those around them.
     """
     page, at, text = page or "", 0, []
-    stack: list[tuple[str, str, bool]] = []
+    elements, stack = [Element("", [], 0)], [0]
+    found: list[tuple[int, str]] = []
 
-    def block() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    def block() -> None:
         if words := " ".join(html.unescape("".join(text)).split()):
-            yield tuple(s[1] for s in stack), bool(stack and stack[-1][2]), words
+            found.append((stack[-1], words))
+            elements[stack[-1]].chars += len(words)
         text.clear()
 
     for token in _TOKEN.finditer(page):
@@ -74,85 +102,126 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             if tag == "br" or token["raw"]:
                 text.append(" ")
             continue
-        yield from block()
+        block()
         if token["end"]:
-            open_tags = [s[0] for s in stack]
+            open_tags = [elements[i].tag for i in stack]
             if tag in open_tags:
                 del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
         elif tag not in VOID:
-            names = [w for m in _NAMES.findall(token["rest"]) for w in "".join(m).lower().split()]
-            other = tag in OTHER_TAGS or any(not OTHER_WORDS.isdisjoint(re.split(r"[-_]", n)) for n in names)
-            if tag == "p" and stack and stack[-1][0] == "p":
+            if tag == "p" and elements[stack[-1]].tag == "p":
                 stack.pop()
-            stack.append((tag, ".".join([tag, *names]), other or bool(stack and stack[-1][2])))
+            names = [w for m in _NAMES.findall(token["rest"]) for w in "".join(m).lower().split()]
+            around = elements[stack[-1]]
+            # Names of the whole page and numbers in names may differ from page to page.
+            own = "" if tag in ("html", "body") else re.sub(r"\d+", "#", ".".join(names))
+            elements.append(Element(tag, names, stack[-1], f"{around.path}/{tag}", own or around.named))
+            stack.append(len(elements) - 1)
     text.append(page[at:])
-    yield from block()
-
-
-def _elements(page: str | None) -> dict[str, list[int]]:
-    """For each element that holds article text: how often, and how many characters."""
-    found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    before: tuple[str, ...] = ()
-    for around, other, text in blocks(page):
-        for depth in range(1, 0 if other else len(around) + 1):
-            entry = found["/".join(around[:depth])]
-            entry[0] += around[:depth] != before[:depth]
-            entry[1] += len(text)
-        before = around
-    return found
+    block()
+    for element in elements[:0:-1]:
+        elements[element.parent].chars += element.chars
+    _mark_others(elements)
+    return elements, found
+
+
+def _mark_others(elements: list[Element]) -> None:
+    """Mark the elements whose markup says that they are not the article."""
+    for e in elements[1:]:
+        e.other = (elements[e.parent].other or e.tag in OTHER_TAGS
+                   or any(not OTHER_WORDS.isdisjoint(re.split(r"[-_]", n)) for n in e.names))
+
+
+def _key(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts)) >> 1
+
+
+def blocks(page: str | None) -> tuple[list[Element], list[tuple[int, int, int, str]]]:
+    """The elements of a page and its text blocks that are not marked as another
+    part: ``(element, slot, key, text)``.  The slot is the closest element that
+    is not itself text; the key names the text and the slot's place."""
+    elements, found = parse(page)
+    kept = []
+    for at, text in found:
+        if not elements[at].other:
+            slot = at
+            while elements[slot].tag in TEXT_TAGS:
+                slot = elements[slot].parent
+            kept.append((at, slot, _key(elements[slot].place, text), text))
+    return elements, kept
+
+
+def _occurrences(page: str | None) -> tuple[int, list[tuple[int, bool, int]]]:
+    """A key of the page's whole text and ``(key, is_element, times)`` of its
+    elements and texts."""
+    elements, found = blocks(page)
+    held = {0}
+    for at, *_ in found:
+        while at not in held:
+            held.add(at)
+            at = elements[at].parent
+    rows = [(_key(place), True, n) for place, n in Counter(elements[i].place for i in held).items()]
+    rows += [(key, False, n) for key, n in Counter(key for _, _, key, _ in found).items()]
+    return _key(*(text for *_, text in found)), rows
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slot)``: the element that holds the article on pages of each
-    host; ``pages`` has ``page_id``, ``host`` and ``html``."""
+    """``(host, fixed)``: the keys of the texts that belong to the template of
+    each host; ``pages`` has ``host`` and ``html``.
+
+    Pages with the same text count once.  Hosts without such texts are left out.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(page, host, element, *counts)
-                    for page, host, text in zip(*(c.to_pylist() for c in batch.columns))
-                    for element, counts in _elements(text).items()]
+            rows = [(host, whole, *row) for host, text in zip(*(c.to_pylist() for c in batch.columns))
+                    for whole, found in [_occurrences(text)] for row in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names)
 
-    names = ["page_id", "host", "element", "times", "chars"]
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
-    seen = pages.select(F.col("page_id").cast("long"), "host", "html").mapInArrow(
-        counted, "page_id long, host string, element string, times long, chars long")
-    vectors = seen.groupBy("host", "element").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"),
-        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"))
-    classes = vectors.groupBy("host", "pages", "vector").agg(
-        F.collect_list(F.struct("element", "chars")).alias("members"))
-    # Elements on fewer than half of a host's pages are content, not template.
-    sizes = vectors.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    template = (classes.join(sizes, "host").where("2 * pages >= host_pages")
-                .select("host", F.inline("members")))
-    last = F.element_at(F.split("element", "/"), -1)
-    tag = F.split(last, r"\.")[0]
-    depth = F.size(F.split("element", "/"))
-    rank = F.when(tag == ARTICLE_TAGS[0], 2).when(tag == ARTICLE_TAGS[1], 1).otherwise(0)
-    # Outer elements hold the text of inner ones too; the innermost of the fullest is the slot.
-    holder = ~tag.isin("html", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "tr", "blockquote", "pre")
-    return template.where(holder).groupBy("host").agg(
-        F.max_by("element", F.struct(rank, "chars", depth, "element")).alias("slot"))
-
-
-def main_text(page: str | None, slot: str | None) -> str:
-    """The blocks in ``slot``, joined by empty lines.  A page without that
-    element gives its own article, or else all text that is not another part."""
-    found = [("/".join(around) + "/", around, text) for around, other, text in blocks(page) if not other]
-    inside = [text for path, _, text in found if slot and path.startswith(slot + "/")]
+    names = ["host", "page", "key", "is_element", "times"]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+    seen = pages.where("host != ''").select("host", "html").mapInArrow(
+        counted, "host string, page long, key long, is_element boolean, times long")
+    once = seen.groupBy("host", "key", "is_element", "page").agg(F.max("times").alias("times"))
+    # What occurs equally often on all its pages goes with what occurs once on each.
+    vector = F.when(F.min("times") == F.max("times"), F.bit_xor(F.xxhash64("page"))).otherwise(
+        F.bit_xor(F.xxhash64("page", "times")))
+    vectors = materialize(once.groupBy("host", "key", "is_element").agg(
+        F.count(F.lit(1)).alias("pages"), vector.alias("vector")).where(F.col("pages") >= MIN_PAGES))
+    # Every page has the element that stands for it.
+    sizes = vectors.where(F.col("is_element") & (F.col("key") == _key(Element("", [], 0).place))).select(
+        "host", F.col("pages").alias("host_pages"))
+    # Classes on fewer than half of a host's pages are content, not template.
+    common = vectors.join(sizes, "host").where("2 * pages >= host_pages")
+    classes = common.groupBy("host", "pages", "vector").agg(
+        F.max("is_element").alias("has_element"),
+        F.collect_list(F.when(~F.col("is_element"), F.col("key"))).alias("texts"))
+    return (classes.where("has_element AND size(texts) > 0").groupBy("host")
+            .agg(F.flatten(F.collect_list("texts")).alias("fixed")))
+
+
+def main_text(page: str | None, fixed: list[int] | None) -> str:
+    """The text blocks of all slots that hold more than the ``fixed`` texts of
+    the template, joined by empty lines.  If most of that text lies in article
+    elements, only they count."""
+    elements, found = blocks(page)
+    own = set(fixed or ())
+    varying = {slot for _, slot, key, _ in found if key not in own}
+    kept = [(elements[at].path.split("/"), text) for at, slot, _, text in found if slot in varying]
     for tag in ARTICLE_TAGS:
-        inside = inside or [text for _, around, text in found if any(a.split(".")[0] == tag for a in around)]
-    return "\n\n".join(inside or [text for _, _, text in found])
+        inside = [(path, text) for path, text in kept if tag in path]
+        if 2 * sum(len(text) for _, text in inside) > sum(len(text) for _, text in kept):
+            kept = inside
+            break
+    return "\n\n".join(text for _, text in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every page, from ``page_id``, ``url``
     and ``html``.
 
-    NULL and empty pages have an empty text; pages without a host share one
-    template.  Repeated rows are returned as often as they come, and other
-    columns of ``pages`` are ignored.
+    NULL and empty pages have an empty text; pages without a host are judged by
+    their markup alone.  Repeated rows are returned as often as they come, and
+    other columns of ``pages`` are ignored.
     """
     named = pages.select(F.col("page_id").cast("long"), "url", url_host(F.col("url")).alias("host"), "html")
     templates = materialize(host_templates(named)).withColumnRenamed("host", "template_host")
@@ -167,7 +236,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                  pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     return (named.join(templates, F.col("host") == F.col("template_host"), "left")
-            .select("page_id", "url", "html", "slot")
+            .select("page_id", "url", "html", "fixed")
             .mapInArrow(extracted, "page_id long, url string, text string, n_chars long"))
 
 
