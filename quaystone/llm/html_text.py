@@ -48,16 +48,22 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Elements, and words in class, id or role, that mark other parts than the article.
+# Elements, and whole names in class, id or role, that mark other parts than the article.
 OTHER_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
-OTHER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner",
+OTHER_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner",
                "cookie", "cookies", "consent", "notice", "notices", "popup", "modal", "newsletter", "menu",
                "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar", "footer", "header",
-               "comment", "comments", "related", "share", "social"}
+               "comment", "comments", "related", "share", "social", "contentinfo", "complementary",
+               "ad-banner", "cookie-banner", "cookie-consent", "cookie-notice", "main-menu", "main-nav",
+               "site-nav", "site-header", "site-footer", "page-footer", "user-comments", "comment-list",
+               "comments-area", "related-posts", "share-buttons", "social-share"}
 ARTICLE_TAGS = ("article", "main")
+# Elements that hold the article whatever their names say.
+PAGE_TAGS = {"html", "body", *ARTICLE_TAGS}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that are part of the text around them and no slot of their own.
-TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "thead", "tbody",
-             "tfoot", "caption", "blockquote", "pre"}
+TEXT_TAGS = {"p", *HEADINGS, "li", "dt", "dd", "td", "th", "tr", "thead", "tbody", "tfoot", "caption",
+             "blockquote", "pre"}
 
 
 @dataclass(slots=True)
@@ -125,10 +131,27 @@ def parse(page: str | None) -> tuple[list[Element], list[tuple[int, str]]]:
 
 
 def _mark_others(elements: list[Element]) -> None:
-    """Mark the elements whose markup says that they are not the article."""
-    for e in elements[1:]:
-        e.other = (elements[e.parent].other or e.tag in OTHER_TAGS
-                   or any(not OTHER_WORDS.isdisjoint(re.split(r"[-_]", n)) for n in e.names))
+    """Mark the elements whose markup says that they are not the article.
+
+    Names, and forms, do not count on an element that holds most of the page's
+    text.  Headings in the header of an article belong to the article.
+    """
+    titled = set()  # headers of articles, and what is in them
+    for i, e in enumerate(elements[1:], 1):
+        around = elements[e.parent]
+        named = e.tag not in PAGE_TAGS and not OTHER_NAMES.isdisjoint(e.names)
+        if 2 * e.chars > elements[0].chars:
+            marked = e.tag in OTHER_TAGS - {"form"}
+        else:
+            marked = e.tag in OTHER_TAGS or named
+        if e.parent in titled and (not marked or e.tag in HEADINGS):
+            titled.add(i)
+            e.other = e.tag not in HEADINGS and around.tag not in HEADINGS
+        elif e.tag == "header" and not around.other and not {*ARTICLE_TAGS}.isdisjoint(around.path.split("/")):
+            titled.add(i)
+            e.other = True
+        else:
+            e.other = around.other or marked
 
 
 def _key(*parts: str) -> int:
