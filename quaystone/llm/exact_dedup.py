@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystone.llm.tables import (blocks_for, filter_bits, filter_block, has_bit, materialize,
-                                  read_table, without_ids)
+from quaystone.llm.tables import (ROW, blocks_for, filter_bits, filter_block, has_bit, keep_first,
+                                  materialize, number_rows, read_table)
 
 # The filter sent to every task has at most this many blocks of 4 KB (32 MB).
 MAX_FILTER_BLOCKS = 8_192
@@ -73,5 +73,6 @@ def document_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts."""
-    return without_ids(docs, exact_duplicates(docs).where("NOT kept").select("doc_id"))
+    """``docs`` with one row of each group of equal texts, whatever their ids."""
+    numbered = number_rows(docs)
+    return keep_first(numbered, exact_duplicates(numbered, ROW).select("doc_id", "keep_id"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystone.llm.tables import materialize, read_table, without_ids
+from quaystone.llm.tables import ROW, materialize, number_rows, read_table, without_ids
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -62,18 +62,21 @@ def text_counts(text: bytes | None) -> tuple[int, ...]:
             len(joined) - len(joined.translate(None, _MARKS)))
 
 
-def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the ``COUNTS`` of every whole text; NULL counts as empty."""
+def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    row_col: str | None = None) -> DataFrame:
+    """``doc_id`` and the ``COUNTS`` of every whole text; NULL counts as empty.
+    Row numbers in ``row_col`` are carried along."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([text_counts(t) for t in batch.column(1).to_pylist()],
+            rows = np.array([text_counts(t) for t in batch.column(0).to_pylist()],
                             np.int64).reshape(-1, len(COUNTS))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c) for c in rows.T.copy())], ["doc_id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(c) for c in rows.T.copy())], names)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(counted, ", ".join(f"{c} long" for c in ["doc_id", *COUNTS]))
+    numbers = [row_col] if row_col else []
+    names = ["doc_id", *numbers, *COUNTS]
+    rows = docs.select(F.col(text_col).cast("binary").alias("text"),
+                       F.col(id_col).cast("long").alias("doc_id"), *numbers)
+    return rows.mapInArrow(counted, ", ".join(f"{c} long" for c in names))
 
 
 def base_failed() -> Column:
@@ -195,15 +198,16 @@ def fit(statistics: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELL
     return learn_rules({n: rows[n].to_numpy(float) for n in shares()}, rows["poor"].to_numpy(bool))
 
 
-def judge(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
+          row_col: str | None = None) -> DataFrame:
     """Statistics and verdict of every document: ``doc_id``, the ``COUNTS``,
     ``base_failed`` and ``kept``.
 
     NULL, empty and blank texts have no words and fail.  Without usable labels
-    the fixed limits alone decide.  Repeated rows are judged alike; other
-    columns of ``docs`` are ignored.
+    the fixed limits alone decide.  Repeated rows are judged alike; columns of
+    ``docs`` other than ``row_col`` are ignored.
     """
-    statistics = materialize(text_statistics(docs))
+    statistics = materialize(text_statistics(docs, row_col=row_col))
     rules = fit(statistics, labels, max_labelled)
     return statistics.select("*", base_failed().alias("base_failed"),
                              (~base_failed() & verdict(rules)).alias("kept"))
@@ -216,5 +220,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    return without_ids(docs, judge(docs, labels).where("NOT kept").select("doc_id"))
+    """``docs`` without the rows that the rules reject."""
+    numbered = number_rows(docs)
+    poor = judge(numbered, labels, row_col=ROW).where("NOT kept").select(ROW)
+    return without_ids(numbered, poor, ROW).drop(ROW)

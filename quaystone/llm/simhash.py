@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystone.llm.components import connected_components
-from quaystone.llm.tables import materialize, read_table, without_ids
+from quaystone.llm.tables import ROW, keep_first, materialize, number_rows, read_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -256,6 +256,7 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the
+    """``docs`` with one row of each near-duplicate group, the one with the
     smallest id."""
-    return without_ids(docs, near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
+    numbered = number_rows(docs)
+    return keep_first(numbered, near_duplicates(numbered, ROW).select("doc_id", "component_id"))

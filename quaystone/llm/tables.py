@@ -1,5 +1,5 @@
 """Small helpers shared by the text operators: reading tables, cutting lineage,
-dropping documents by id and testing membership in a bitmap filter."""
+dropping single rows and testing membership in a bitmap filter."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from quaystone.session import fresh_dir
 # Ids shipped whole to every task; eight bytes each, so at most 16 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
+# The column that tells rows apart, whatever their ids.
+ROW = "_row"
+
 # Bits in one block of a filter: the size that bitmap_construct_agg builds (4 KB).
 BLOCK_BITS = 32_768
 
@@ -40,6 +43,23 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     return docs.join(ids, docs[id_col] == F.col("_dropped_id"), "left_anti")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a unique number for each row, so that rows with
+    equal or NULL ids can be told apart and every read gives the same numbers."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def keep_first(numbered: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One row of each group: the one with the smallest id, and of equal ids the
+    first row.  NULL ids come last.  ``groups`` has a row number and a group for
+    every row of ``numbered``; the numbers are left out of the result."""
+    groups = materialize(groups.toDF(ROW, "_group"))
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(ROW).alias("row"))
+    first = (numbered.select(ROW, id_col).join(groups, ROW).groupBy("_group")
+             .agg(F.min(order)["row"].alias(ROW)))
+    return without_ids(numbered, groups.join(first, ROW, "left_anti").select(ROW), ROW).drop(ROW)
+
+
 def filter_block(key: Column, blocks: int) -> Column:
     """The filter block that a 64-bit key belongs to."""
     return F.pmod(F.shiftright(key, 32), F.lit(blocks))
