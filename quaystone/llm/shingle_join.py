@@ -205,7 +205,7 @@ def _up_to(count: Column) -> Column:
 
 def similar_links(members: DataFrame, sets: DataFrame, min_percent: int = MIN_PERCENT,
                   tile: int = TILE) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar sets filed under one key.
+    """Links ``(a, b)`` that connect all similar sets within each group.
 
     ``members`` has rows ``(key, node, tiles)`` and ``sets`` has ``(node, grams)``.
     First each tile of a key is compared with itself and with the first tile.
@@ -258,15 +258,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     filed = (sets.where("size(keys) > 0").select("row", "keys")
              .join(nodes.select("node", "size"), F.col("row") == F.col("node"))
              .select("node", "size", F.explode("keys").alias("key")))
-    # Similar documents share many keys; those filed by the same nodes are used once.
-    tiles = F.greatest(F.ceil(F.col("members") / tile), F.ceil(F.col("grams") / TILE_GRAMS))
-    shared = materialize(
-        filed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("grams"),
-                                 F.bit_xor(F.xxhash64("node")).alias("x"),
-                                 F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-        .where("members > 1").groupBy("members", "grams", "x", "y").agg(F.min("key").alias("key"))
-        .select("key", tiles.alias("tiles")))
-    members = materialize(filed.join(shared, "key").select("key", "node", "tiles"))
+    # Similar documents share many keys.  All keys with the same smallest node make one
+    # group, so that each document is sent to it once.
+    shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("group"))
+    filed = materialize(filed.join(shared.where("members > 1"), "key")
+                        .select(F.col("group").alias("key"), "node", "size").distinct())
+    tiles = filed.groupBy("key").agg(F.greatest(F.ceil(F.count(F.lit(1)) / tile),
+                                                F.ceil(F.sum("size") / TILE_GRAMS)).alias("tiles"))
+    members = materialize(filed.join(tiles, "key").select("key", "node", "tiles"))
     compared = materialize(members.select("node").distinct().join(nodes, "node")
                            .select("node", "digest", "first_id"))
     ids = compared.select(F.col("first_id").alias("_id")).distinct()
