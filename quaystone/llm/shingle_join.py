@@ -116,18 +116,18 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def gram_sets(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """``(row, doc_id, size, digest, keys)`` of each document's n-gram set."""
+    """``(doc_id, size, digest, keys)`` of each document's n-gram set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [gram_hashes(t, width) for t in batch.column(2).to_pylist()]
+            grams = [gram_hashes(t, width) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(map(len, grams), pa.int64()),
+                [batch.column(0), pa.array(map(len, grams), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(g.tobytes()) for g in grams], pa.binary()),
                  _lists([fragment_keys(g, min_percent) for g in grams])],
-                ["row", "doc_id", "size", "digest", "keys"])
+                ["doc_id", "size", "digest", "keys"])
 
-    return (docs.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "text")
-            .mapInArrow(run, "row long, doc_id long, size long, digest binary, keys array<long>"))
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, size long, digest binary, keys array<long>")
 
 
 def gram_lists(docs: DataFrame, width: int) -> DataFrame:
@@ -251,21 +251,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("binary").alias("text"))
     sets = materialize(gram_sets(docs, width, min_percent))
-    # One node for each distinct set: the first row that has it.
+    # One node for each distinct set.
     nodes = materialize(sets.where("size > 0").groupBy("digest")
-                        .agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"),
-                             F.first("size").alias("size")))
-    filed = (sets.where("size(keys) > 0").select("row", "keys")
-             .join(nodes.select("node", "size"), F.col("row") == F.col("node"))
-             .select("node", "size", F.explode("keys").alias("key")))
-    # Similar documents share many keys.  All keys with the same smallest node make one
+                        .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"))
+                        .withColumn("node", F.monotonically_increasing_id()))
+    # Similar documents share many keys.  All keys with the same smallest set make one
     # group, so that each document is sent to it once.
-    shared = filed.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("group"))
-    filed = materialize(filed.join(shared.where("members > 1"), "key")
-                        .select(F.col("group").alias("key"), "node", "size").distinct())
-    tiles = filed.groupBy("key").agg(F.greatest(F.ceil(F.count(F.lit(1)) / tile),
-                                                F.ceil(F.sum("size") / TILE_GRAMS)).alias("tiles"))
-    members = materialize(filed.join(tiles, "key").select("key", "node", "tiles"))
+    filed = sets.select("digest", F.xxhash64("digest").alias("code"), F.explode("keys").alias("key"))
+    shared = materialize(filed.groupBy("key").agg(F.min("code").alias("group"), F.max("code").alias("last"))
+                         .where("group < last").select("key", "group"))
+    grouped = materialize(filed.join(shared, "key").select("group", "digest").distinct()
+                          .join(nodes, "digest").select(F.col("group").alias("key"), "node", "size"))
+    tiles = materialize(grouped.groupBy("key").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / tile), F.ceil(F.sum("size") / TILE_GRAMS)).alias("tiles")))
+    members = grouped.join(tiles, "key").select("key", "node", "tiles")
     compared = materialize(members.select("node").distinct().join(nodes, "node")
                            .select("node", "digest", "first_id"))
     ids = compared.select(F.col("first_id").alias("_id")).distinct()
