@@ -44,23 +44,43 @@ def json_fields(value: Column, schema: T.StructType) -> Column:
     """Bytes or text -> struct of ``schema``, permissive.
 
     Unknown properties are ignored; a missing, NULL or mistyped property is
-    NULL on its own.  Input that is not exactly one JSON document gives NULL:
-    read as the content of an array, it must make one element.
+    NULL on its own.  Input that is not exactly one JSON document gives NULL
+    (see ``_closed_array``).
     """
-    parsed = F.from_json(_in_array(value.cast("string")), T.ArrayType(schema), {
+    text = value.cast("string")
+    element = T.StructType([*schema.fields, T.StructField(_SEAL, T.StringType())])
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(text), F.lit('"}'))
+    parsed = F.from_json(_closed_array(text, sealed), T.ArrayType(element), {
         "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_SEAL] == _seal(text))
+    return F.when(whole, F.struct(*[F.get(parsed, F.lit(0))[f.name].alias(f.name) for f in schema.fields]))
 
 
-def _in_array(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+# The property that marks the element after a document.
+_SEAL = "_end_of_document"
+
+
+def _seal(text: Column) -> Column:
+    """A value that a text cannot contain: a hash of the text itself."""
+    return F.sha2(text, 256)
+
+
+def _closed_array(text: Column, seal: Column) -> Column:
+    """An array of the document ``text`` and a seal.
+
+    A parser stops at the end of the first document and passes over what follows.
+    Within this array, text after the document either breaks it, adds elements or
+    closes it before the seal."""
+    return F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one JSON object and nothing else but white space."""
-    documents = F.try_parse_json(_in_array(text))
-    return F.coalesce(F.schema_of_variant(documents).startswith("ARRAY<OBJECT")
-                      & F.try_variant_get(documents, "$[1]", "variant").isNull(), F.lit(False))
+    documents = F.try_parse_json(_closed_array(text, F.concat(F.lit('"'), _seal(text), F.lit('"'))))
+    return F.coalesce(
+        F.schema_of_variant(F.try_variant_get(documents, "$[0]", "variant")).startswith("OBJECT")
+        & (F.try_variant_get(documents, "$[1]", "string") == _seal(text))
+        & F.try_variant_get(documents, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def decode_json_messages(df: DataFrame, schema: T.StructType, value: str = "value",

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystone.functions.time import time_literal
@@ -147,39 +147,83 @@ def check_exclusive_ranges(df: DataFrame, lower_bound_column: str, partition_by:
                            zero_length_range_allowed: bool = False) -> DataFrame:
     """Ranges that overlap within a partition.
 
-    With ``upper_bound_column`` each row is its own range.  Without it
-    (versioned rows), a row's range runs from its value to the next greater
-    value of its partition, so rows sharing a value overlap: those values are
-    returned as ``partition_by, lower, upper, rows``.  Ranges are built on
-    distinct values, pre-aggregated first.
+    Without ``upper_bound_column`` (versioned rows), a row's range runs from its
+    value to the next greater value of its partition, so rows sharing a value
+    overlap: those values are returned as ``partition_by, lower, upper, rows``.
+
+    With ``upper_bound_column`` each row is its own range.  Rows that break a rule
+    are returned as ``partition_by, lower, upper, covered_to, problem``, where
+    ``covered_to`` is the greatest upper bound of the ranges that begin before:
+
+    * ``bounds``: a NULL bound, or a range that ends before it begins (or where it
+      begins, unless ``zero_length_range_allowed``);
+    * ``overlap``: it begins before ``covered_to``, however far back that range
+      began (with ``gaps="required"`` also exactly there);
+    * ``gap``: it begins after ``covered_to`` although ``gaps="not_allowed"``.
+
+    In both forms a partition with very many ranges is split over several tasks.
     """
+    if gaps not in ("allowed", "not_allowed", "required"):
+        raise ValueError(f"gaps must be allowed, not_allowed or required, not {gaps!r}")
     parts = [_q(c) for c in partition_by]
+    key = F.struct(F.lit(0).alias("_"), *parts).alias("_key")
+    back = [F.col("_key")[c].alias(c) for c in partition_by]
     if upper_bound_column is None:
         values = (df.where(_q(lower_bound_column).isNotNull())
-                  .groupBy(*parts, _q(lower_bound_column).alias("lower"))
+                  .groupBy(key, _q(lower_bound_column).alias("lower"))
                   .agg(F.count(F.lit(1)).alias("rows")))
-        if len(partition_by) == 1:
-            # Next greater value per key: a running minimum in descending
-            # order, which splits a key with very many versions over tasks.
-            ranged = running_min(values, partition_by[0], [F.col("lower").desc()],
-                                 {"upper": "lower"}, include_current=False)
-        else:
-            w = Window.partitionBy(*parts).orderBy("lower")
-            ranged = values.withColumn("upper", F.lead("lower").over(w))
-        return ranged.where(F.col("rows") > 1).select(*partition_by, "lower", "upper", "rows")
-    lo, hi = _q(lower_bound_column), _q(upper_bound_column)
-    w = Window.partitionBy(*parts).orderBy(lo, hi)
-    nxt = df.select(*parts, lo.alias("lower"), hi.alias("upper"),
-                    F.lead(lo).over(w).alias("next_lower"))
-    bad = (F.col("lower") > F.col("upper")) if zero_length_range_allowed else \
-        (F.col("lower") >= F.col("upper"))
-    if gaps == "allowed":
-        bad = bad | (F.col("next_lower") < F.col("upper"))
-    elif gaps == "not_allowed":
-        bad = bad | (F.col("next_lower") != F.col("upper"))
-    elif gaps == "required":
-        bad = bad | (F.col("next_lower") <= F.col("upper"))
-    return nxt.where(bad)
+        # The next greater value is a running minimum in descending order.
+        ranged = running_min(values, "_key", [F.col("lower").desc()], {"upper": "lower"},
+                             include_current=False)
+        return ranged.where(F.col("rows") > 1).select(*back, "lower", "upper", "rows")
+    lower, upper, covered = F.col("lower"), F.col("upper"), F.col("covered_to")
+    ranges = df.select(key, _q(lower_bound_column).alias("lower"), _q(upper_bound_column).alias("upper"))
+    swept = running_min(ranges, "_key", [lower, upper], {"covered_to": "upper"},
+                        include_current=False, largest=True)
+    whole = (lower <= upper) if zero_length_range_allowed else (lower < upper)
+    problem = (F.when(~F.coalesce(whole, F.lit(False)), "bounds")
+               .when((lower <= covered) if gaps == "required" else (lower < covered), "overlap"))
+    if gaps == "not_allowed":
+        problem = problem.when(lower > covered, "gap")
+    return (swept.withColumn("problem", problem).where("problem IS NOT NULL")
+            .select(*back, "lower", "upper", "covered_to", "problem"))
+
+
+# Whole steps of time as consecutive numbers.
+STEP_NUMBERS = {
+    "month": lambda t: F.year(t) * 12 + F.month(t) - 1,
+    "day": lambda t: F.unix_date(F.to_date(t)),
+    "hour": lambda t: F.floor(F.unix_timestamp(t) / 3600),
+}
+
+
+def sequence_gaps(df: DataFrame, column: str, group_by: Sequence[str] = (),
+                  step: str | None = None) -> DataFrame:
+    """Numbers missing between the smallest and the greatest of each group, as
+    ``group_by, first_missing, last_missing, missing``: one row per unbroken run.
+
+    ``column`` holds whole numbers, or times when ``step`` is ``month``, ``day`` or
+    ``hour``; times are then numbered by ``STEP_NUMBERS``.  NULLs are ignored, order
+    and repeats change nothing, and a NULL group is a group of its own.
+
+    One aggregation finds the edges of each unbroken run of values: its first
+    value, and the place after its last.  Only edges are put in order, over as many
+    tasks as they need, even when one group holds most of them.
+    """
+    value = (STEP_NUMBERS[step](_q(column)) if step else _q(column)).cast("bigint")
+    key = F.struct(F.lit(0).alias("_"), *[_q(c) for c in group_by])
+    marks = df.where(value.isNotNull()).select(key.alias("_key"), F.explode(F.array(
+        F.struct(value.alias("at"), F.lit(True).alias("held")),
+        F.struct(F.try_add(value, F.lit(1)).alias("at"), F.lit(False).alias("held")))).alias("m"))
+    edges = (marks.where("m.at IS NOT NULL").groupBy("_key", F.col("m.at").alias("at"))
+             .agg(F.bool_or("m.held").alias("first"), F.bool_and("m.held").alias("only_held"))
+             .where("first = only_held"))
+    ordered = running_min(edges, "_key", [F.col("at")], {"first_missing": "at"},
+                          include_current=False, largest=True)
+    return (ordered.where("first AND first_missing IS NOT NULL")
+            .select(*[F.col("_key")[c].alias(c) for c in group_by], "first_missing",
+                    (F.col("at") - 1).alias("last_missing"),
+                    (F.col("at") - F.col("first_missing")).alias("missing")))
 
 
 def check_sequential_integers(values: DataFrame, column: str, interval: int = 1) -> DataFrame:

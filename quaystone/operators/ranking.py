@@ -57,10 +57,11 @@ def previous_value(df: DataFrame, value: str, name: str = "previous") -> DataFra
 
 
 def running_min(df: DataFrame, key: str, order: list[Column], values: dict[str, str],
-                include_current: bool = True) -> DataFrame:
+                include_current: bool = True, largest: bool = False) -> DataFrame:
     """Add one column per ``values`` item (output name -> input column): the
     minimum of the input over the rows of the same ``key`` that come before
-    each row in ``order`` (and the row itself when ``include_current``).
+    each row in ``order`` (and the row itself when ``include_current``), or the
+    maximum when ``largest``.
 
     The rows are range-partitioned on ``(key, order)``, so a key with very
     many rows is split over several tasks.  Each task scans its slice of a
@@ -69,6 +70,7 @@ def running_min(df: DataFrame, key: str, order: list[Column], values: dict[str,
     of the slices see the same split.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    over_rows, of_two = (F.max, F.greatest) if largest else (F.min, F.least)
     k = F.col(f"`{key}`")
     tagged = (df.orderBy(k, *order)
               .withColumn("_part", F.spark_partition_id())
@@ -80,16 +82,16 @@ def running_min(df: DataFrame, key: str, order: list[Column], values: dict[str,
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     names = list(values)
     carry = (tagged.groupBy("_part", k)
-             .agg(*[F.min(values[n]).alias(f"_slice_{i}") for i, n in enumerate(names)])
+             .agg(*[over_rows(values[n]).alias(f"_slice_{i}") for i, n in enumerate(names)])
              .select(F.col("_part").alias("_cpart"), k.alias("_ckey"),
-                     *[F.min(f"_slice_{i}").over(before).alias(f"_carry_{i}")
+                     *[over_rows(f"_slice_{i}").over(before).alias(f"_carry_{i}")
                        for i in range(len(names))]))
-    out = tagged.select("*", *[F.min(values[n]).over(in_slice).alias(f"_run_{i}")
+    out = tagged.select("*", *[over_rows(values[n]).over(in_slice).alias(f"_run_{i}")
                                for i, n in enumerate(names)])
     # NULL is a key of its own, so the slices are matched null-safely.
     out = out.join(carry, (F.col("_part") == F.col("_cpart")) & k.eqNullSafe(F.col("_ckey")),
                    "left").drop("_cpart", "_ckey")
     for i, n in enumerate(names):
-        out = out.withColumn(n, F.least(f"_run_{i}", f"_carry_{i}"))
+        out = out.withColumn(n, of_two(f"_run_{i}", f"_carry_{i}"))
     return out.drop("_part", "_seq", *[f"_run_{i}" for i in range(len(names))],
                     *[f"_carry_{i}" for i in range(len(names))])

@@ -81,3 +81,28 @@ def product_history(spark: SparkSession, tables_dir: str, output_root: str | Non
     ensure_utc(spark)
     return update_history(spark, read_table(spark, tables_dir, "product_changes"),
                           output_root or fresh_dir(spark, "product_history"))
+
+
+def value_gaps(history: DataFrame, fields: tuple[str, ...] = ("name", "category", "price")) -> DataFrame:
+    """Unbroken runs of versions of a product in which a field is NULL.
+
+    A gap lasts until the next version that has a value; that version is found for
+    all fields in one pass, which splits a product with very many versions over
+    several tasks.  ``missing_to`` is NULL while the value is still missing.
+    """
+    begins = history.select("id", "valid_from", *[F.col(f).isNull().alias(f"{f}_missing") for f in fields],
+                            *[F.when(F.col(f).isNotNull(), F.col("valid_from")).alias(f"{f}_from")
+                              for f in fields])
+    known = running_min(begins, "id", [F.col("valid_from").desc()], {f"{f}_until": f"{f}_from" for f in fields},
+                        include_current=False)
+    missing = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}_missing").alias("missing"),
+                                           F.col(f"{f}_until").alias("missing_to")) for f in fields]))
+    return (known.select("id", "valid_from", missing.alias("f")).where("f.missing")
+            .groupBy("id", F.col("f.field").alias("field"), F.col("f.missing_to").alias("missing_to"))
+            .agg(F.min("valid_from").alias("missing_from"), F.count(F.lit(1)).alias("versions"))
+            .select("id", "field", "missing_from", "missing_to", "versions"))
+
+
+def product_value_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a product's name, category or price was missing."""
+    return value_gaps(product_history(spark, tables_dir))

@@ -133,7 +133,8 @@ def test_only_one_whole_json_document_is_read(spark):
     from pyspark.sql import functions as F
     from quaystone.operators.messages import is_json_object, json_fields
     good = ['{"a": "x", "n": 1.5}', ' {"a": "x", "n": 1.5}\n']
-    bad = ['{"a": "x"} xx', '{"a": "x"}{"a": "y"}', '{"a": "x"}, {"a": "y"}', "{'a': 'x'}", '{"a": "x', "", None, "[]"]
+    bad = ['{"a": "x"} xx', '{"a": "x"}] xx', '{"a": "x"}],[1', '{"a": "x"}, 1]', '{"a": "x"}]',
+           '{"a": "x"}{"a": "y"}', '{"a": "x"}, {"a": "y"}', "{'a': 'x'}", '{"a": "x', "", None, "[]"]
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(
         json_fields(F.col("t"), schema=spark.createDataFrame([], "a string, n double").schema).alias("r"),
         is_json_object(F.col("t")).alias("o")).selectExpr("r.a", "r.n", "o").collect()
@@ -141,3 +142,12 @@ def test_only_one_whole_json_document_is_read(spark):
     nan = spark.createDataFrame([('{"n": NaN}',), ('{"n": "NaN"}',)], "t string")
     assert [r[0] for r in nan.select(json_fields(F.col("t"), spark.createDataFrame([], "n double").schema)
                                      .alias("r")).select("r.n").collect()] == [None, None]
+
+
+def test_text_after_an_object_rejects_the_message(spark):
+    texts = ['{"booking_id":"B"}', '{"booking_id":"B"}] xx', '{"booking_id":"B"}],[1', '{"booking_id":"B"}{}']
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    schema = spark.createDataFrame([], "booking_id string").schema
+    assert [r[0] for r in messages.decode_json_messages(df, schema).collect()] == ["B", None, None, None]
+    checked = messages.with_contract_check(df, df.value, {"booking": {"booking_id": "string"}})
+    assert [r.reason is None for r in checked.collect()] == [True, False, False, False]

@@ -190,3 +190,28 @@ def test_catalog_pattern_and_prefix(spark, sf001):
     assert stacked.columns[0] == "_dbt_source_relation"
     assert {r[0] for r in stacked.select("_dbt_source_relation").distinct().collect()} == {
         "product_dim", "store_dim"}
+
+
+@pytest.mark.parametrize("gaps,want", [
+    ("allowed", [(1, 50, "overlap"), (1, 2, "overlap"), (2, 5, "bounds"), (2, 7, "bounds")]),
+    ("not_allowed", [(1, 50, "overlap"), (1, 2, "overlap"), (1, 300, "gap"), (2, 5, "bounds"), (2, 7, "bounds")]),
+    ("required", [(1, 50, "overlap"), (1, 2, "overlap"), (1, 100, "overlap"), (2, 5, "bounds"), (2, 7, "bounds")]),
+])
+def test_ranges_meet_every_earlier_range(spark, gaps, want):
+    rows = [(1, 1, 100), (1, 2, 3), (1, 50, 60), (1, 100, 200), (1, 300, 310), (2, 5, 5), (2, 7, None)]
+    df = spark.createDataFrame(rows, "k int, a int, b int")
+    found = Q.check_exclusive_ranges(df, "a", ["k"], "b", gaps).collect()
+    assert sorted((r.k, r.lower, r.problem) for r in found) == sorted(want)
+    assert {r.covered_to for r in found if r.lower in (2, 50)} == {100}
+
+
+def test_sequence_gaps_by_group_and_time_step(spark):
+    rows = ([("a", n) for n in range(1, 4000) if n not in (7, 8, 3000)] + [("b", 5), (None, 1), (None, 4)])
+    df = spark.createDataFrame(rows + rows[:50] + [("a", None)], "g string, n int")
+    assert sorted(map(tuple, Q.sequence_gaps(df, "n", ["g"]).collect()), key=str) == sorted(
+        [("a", 7, 8, 2), ("a", 3000, 3000, 1), (None, 2, 3, 2)], key=str)
+    times = spark.sql("""SELECT * FROM VALUES ('s', TIMESTAMP '2023-11-30 22:10:00'), ('s', TIMESTAMP '2023-12-01 01:59:59'),
+                         ('s', TIMESTAMP '2024-03-01 00:00:00') AS (store, t)""")
+    month = 2023 * 12 + 11
+    assert [tuple(r) for r in Q.sequence_gaps(times, "t", ["store"], "month").collect()] == [("s", month + 1, month + 2, 2)]
+    assert sorted(r.missing for r in Q.sequence_gaps(times, "t", ["store"], "hour").collect()) == [2, 2182]
