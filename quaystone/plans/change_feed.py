@@ -9,8 +9,6 @@ crash before the save repeats the batch rather than losing it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,9 @@ from quaystone.operators.avro import decode_avro_messages, encode_avro_messages
 from quaystone.operators.relational import deduplicate_ordered, scalar_or_default
 from quaystone.session import ensure_utc, fresh_dir
 from quaystone.sinks.files import write_csv
+from quaystone.sinks.keyed import merge_keyed, read_keyed
 from quaystone.sinks.streams import append_files
-from quaystone.sinks.tables import ensure_table, replace_table
+from quaystone.sinks.tables import replace_table
 from quaystone.sinks.topics import publish, topic_path
 from quaystone.sources.files import read_csv_typed, read_table
 from quaystone.sources.incremental import (DEFAULT_CURSOR, changed_between, latest_change,
@@ -164,40 +163,33 @@ def latest_versions(rows: DataFrame) -> DataFrame:
                                replica_order())
 
 
-def upsert_replica(spark: SparkSession, source: DataFrame, table: str, state_path: str,
+def upsert_replica(spark: SparkSession, source: DataFrame, name: str, state_path: str,
                    output_root: str) -> DataFrame:
     """Merge the rows changed since the cursor into the replica by id, then
-    advance the cursor.  The merge keeps, per id, the winner among the
-    current replica row and the changed rows, so applying changes in several
-    runs gives the same replica as one run over all of them."""
-    cursor = read_cursor(spark, state_path, table, DEFAULT_CURSOR)
+    advance the cursor, which is kept under ``name``.
+
+    The merge keeps, per id, the winner among the current replica row and the
+    changed rows, so applying changes in several runs gives the same replica as
+    one run over all of them.  Only the hash buckets of changed ids are rewritten."""
+    cursor = read_cursor(spark, state_path, name, DEFAULT_CURSOR)
     hi = latest_change(source, "last_update")
     if hi is None or hi <= cursor:
-        return _replica(spark, table, output_root)
-    changed = changed_between(source, "last_update", cursor, hi).select(
-        *schemas.PRODUCT_CHANGE.names)
-    current = _replica(spark, table, output_root)
-    merged = latest_versions(current.unionByName(changed))
-    out = replace_table(spark, merged, table, schemas.PRODUCT_CHANGE, output_root)
-    save_cursor(spark, state_path, table, hi)
-    return out
-
-
-def _replica(spark: SparkSession, table: str, output_root: str) -> DataFrame:
-    ensure_table(spark, table, schemas.PRODUCT_CHANGE, output_root)
-    return spark.table(table)
+        return read_keyed(spark, output_root, schemas.PRODUCT_CHANGE)
+    changed = changed_between(source, "last_update", cursor, hi).select(*schemas.PRODUCT_CHANGE.names)
+    replica = merge_keyed(spark, changed, "id", output_root, schemas.PRODUCT_CHANGE, latest_versions)
+    save_cursor(spark, state_path, name, hi)
+    return replica
 
 
-def product_replica_upsert(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                           table: str | None = None) -> DataFrame:
+def product_replica_upsert(spark: SparkSession, tables_dir: str,
+                           output_root: str | None = None) -> DataFrame:
     """Upsert the changes since the replica's cursor and return the replica.
 
-    Without ``output_root`` and ``table`` the run builds a replica of its
-    own from an empty start, in a fresh folder and table.
-    """
+    Without ``output_root`` the run builds a replica of its own from an empty
+    start, in a fresh folder."""
     root = output_root or fresh_dir(spark, "product_replica")
-    name = table or f"change_feed.product_replica_{uuid.uuid4().hex}"
-    return upsert_replica(spark, _changes(spark, tables_dir), name, f"{root}/state", root)
+    return upsert_replica(spark, _changes(spark, tables_dir), "product_replica", f"{root}/state",
+                          f"{root}/replica")
 
 
 def deduplicate_latest_change(spark: SparkSession, tables_dir: str) -> DataFrame:

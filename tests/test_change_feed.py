@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quaystone import schemas
 from quaystone.plans import change_feed as C
+from quaystone.sinks import keyed
 from quaystone.sources.incremental import read_cursor
 
 D = decimal.Decimal
@@ -75,6 +77,29 @@ def test_replica_in_runs_equals_one_run(spark, scratch_dir):
     assert [r for r in want if r[0] == 1][0][1] == "Lamp v2"
 
 
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    rows = [(i, f"n{i}", "home", D("1.00"), dt.datetime(2024, 1, 1)) for i in range(2000)]
+    args = ("replica", f"{scratch_dir}/state", f"{scratch_dir}/replica")
+    C.upsert_replica(spark, _rows(spark, rows), *args)
+    first = {r.bucket: r.load for r in keyed.live_buckets(spark, args[2]).collect()}
+    later = [(i, "changed", "home", D("2.00"), dt.datetime(2024, 1, 2)) for i in (3, 70, 5000)]
+    got = C.upsert_replica(spark, _rows(spark, rows + later), *args)
+    second = {r.bucket: r.load for r in keyed.live_buckets(spark, args[2]).collect()}
+    assert len(first) == keyed.BUCKETS and 1 <= sum(first[b] != second[b] for b in first) <= 3
+    rebuilt = C.latest_versions(_rows(spark, rows + later))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+def test_failed_merge_changes_nothing(spark, scratch_dir):
+    schema, root = schemas.PRODUCT_CHANGE, f"{scratch_dir}/keyed"
+    keyed.merge_keyed(spark, _rows(spark, BASE[:1]), "id", root, schema, C.latest_versions)
+    before = keyed.read_keyed(spark, root, schema).collect()
+    broken = lambda rows: C.latest_versions(rows).withColumn("name", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        keyed.merge_keyed(spark, _rows(spark, BASE[:2]), "id", root, schema, broken)
+    assert keyed.read_keyed(spark, root, schema).collect() == before
+
+
 def test_product_table_load_rejects_long_text(spark, scratch_dir):
     long_name = "x" * 51
     rows = BASE + [(7, long_name, "toys", D("3.00"), dt.datetime(2024, 3, 1)),
