@@ -247,3 +247,18 @@ def test_patients_table_shows_loaded_rows(spark, scratch_dir):
         rows = clinical.clinical_file_ingest(spark, os.path.join(data_root(), "sf0.001"),
                                              f"{scratch_dir}/{run}", "clinical_test.patients")
         assert spark.table("clinical_test.patients").count() == rows.count() > 0
+
+
+def test_late_rows_have_a_table_of_their_own(spark, scratch_dir):
+    # Each arrival is one file, made up for the test, and one run of the job.
+    arrivals = [[("a", "2024-01-01 10:00:00")], [("b", "2024-01-01 12:00:00")],
+                [("c", "2024-01-01 08:00:00"), ("d", "2024-01-01 09:00:01"), (None, "2024-01-09 00:00:00")],
+                [("e", "2024-01-01 11:00:00"), ("b", "2024-01-01 12:00:00"), ("f", None)]]
+    source, out = f"{scratch_dir}/files", f"{scratch_dir}/out"
+    for number, rows in enumerate(arrivals, 1):
+        df = spark.createDataFrame([(number, *r) for r in rows], "file_no bigint, record_id string, event_time string")
+        df.coalesce(1).write.mode("append").parquet(source)
+        found = retail_streams.restated_counts(spark, {"bookings": source}, {"bookings": "1 hour"}, out).collect()
+    assert [(r.on_time, r.late, r.total, r.final_file) for r in found] == [(3, 2, 5, 4)]
+    late = spark.read.parquet(f"{out}/bookings/late").collect()
+    assert sorted(r.record_id for r in late) == ["c", "e"]
