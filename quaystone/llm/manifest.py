@@ -36,9 +36,12 @@ def gather_runs(nodes: DataFrame, fanout: int = FANOUT) -> DataFrame:
     """``(tree, index, run)``: for each parent, the digests of its children in order.
 
     ``nodes`` has ``(tree, index, hash)``.  The node in slot zero of each run takes
-    in its siblings by self-joins at doubling offsets."""
+    in its siblings by self-joins at doubling offsets.  Each join names its input
+    twice, so every second result is written to keep plans small."""
     held, offset = nodes.select("tree", "index", F.col("hash").alias("run")), 1
     while offset < fanout:
+        if offset > 1 and offset.bit_length() % 2:
+            held = materialize(held)
         slot = F.col("index") % fanout
         siblings = held.where(slot % (2 * offset) == offset).select(
             "tree", (F.col("index") - offset).alias("index"), F.col("run").alias("more"))
