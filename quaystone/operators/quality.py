@@ -72,6 +72,32 @@ def check_equality(df: DataFrame, other: DataFrame, columns: Sequence[str],
                     .alias("side")))
 
 
+def row_differences(df: DataFrame, other: DataFrame, buckets: int = 4_096) -> DataFrame:
+    """Rows that ``df`` holds more (``surplus`` above 0) or less often than ``other``,
+    repeats counted; none if both hold the same rows in any order.
+
+    First both tables are summed up, where they are, into a few checksums for each
+    hash bucket.  Only rows of buckets whose checksums differ are shuffled and
+    compared, so equal tables cost a scan each.
+    """
+    names = [_q(c) for c in other.columns]
+    bucket = F.pmod(F.xxhash64(*names), F.lit(buckets))
+    halves = [half for seed in (0, 1) for h in [F.xxhash64(*names, F.lit(seed))]
+              for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+
+    def checksums(side: DataFrame, sign: int) -> DataFrame:
+        return side.groupBy(bucket.alias("bucket")).agg(
+            F.sum(F.lit(sign)).alias("s"), *[(F.sum(h) * sign).alias(f"s{i}") for i, h in enumerate(halves)])
+
+    sums = ["s", *[f"s{i}" for i in range(len(halves))]]
+    unequal = (checksums(df, 1).union(checksums(other, -1)).groupBy("bucket")
+               .agg(*[F.sum(s).alias(s) for s in sums]).where(" OR ".join(f"{s} != 0" for s in sums)))
+    differing = [r[0] for r in unequal.select("bucket").collect()]  # at most one number per bucket
+    both = df.select(*names, F.lit(1).alias("_n")).unionByName(other.select(*names, F.lit(-1).alias("_n")))
+    return (both.where(bucket.isin(differing) if differing else F.lit(False)).groupBy(*names)
+            .agg(F.sum("_n").alias("surplus")).where("surplus != 0"))
+
+
 def check_expression(df: DataFrame, expression: Column | str, where: Column | str | None = None
                      ) -> DataFrame:
     """Rows (optionally only those matching ``where``) where the predicate

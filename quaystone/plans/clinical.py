@@ -26,7 +26,8 @@ from quaystone.operators.relational import lookup_enrich
 from quaystone.session import ensure_utc, fresh_dir
 from quaystone.sinks.streams import append_batches, batch_folder
 from quaystone.sinks.tables import point_table
-from quaystone.sources.files import read_table, stream_files, stream_text_lines, table_path
+from quaystone.sources.files import (number_lines, read_table, stream_files, stream_text_lines,
+                                     table_path)
 from quaystone.streaming.runner import await_all
 
 # Every diagnosis kept ends in this word.
@@ -102,10 +103,12 @@ def ingest_clinical_files(spark: SparkSession, source: str, table: str, table_ro
     """
     data = _batches(table_root, table)
     lines = stream_text_lines(spark, source) if text else stream_files(spark, source, schemas.CLINICAL_LINE)
-    if transform is not None:
-        lines = transform_lines(lines, transform)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if text:
+            batch = number_lines(batch)
+        if transform is not None:
+            batch = transform_lines(batch, transform)
         classified = classify_lines(batch.dropDuplicates(["file_name", "line_no"])).persist()
         kept = _patients(classified).withColumn("file_bucket", file_bucket("file_name"))
         if batch_id > 0:

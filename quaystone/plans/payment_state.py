@@ -2,7 +2,8 @@
 
 One query reads both streams.  Each micro-batch shrinks to one row per booking and
 payment and is stored in a folder named by the batch, so a replay replaces its own
-output.  The state merges these rows, in whatever order the events arrived.
+output.  The state merges these rows, in whatever order the events arrived.  After
+many batches they are merged into one folder, so the state reads few files.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from quaystone import schemas
 from quaystone.plans.flights import typed_payments
 from quaystone.session import ensure_utc, fresh_dir
+from quaystone.sinks.compaction import MAX_WAITING, compact_batches, read_batches
 from quaystone.sinks.streams import append_batches, batch_folder
 from quaystone.sources.files import stream_files, table_path
 from quaystone.streaming.runner import await_all
@@ -44,7 +46,7 @@ def payment_state_of(events: DataFrame) -> DataFrame:
 
 
 def track_payments(spark: SparkSession, bookings_path: str, payments_path: str, output_root: str,
-                   trigger: dict | None = None) -> DataFrame:
+                   trigger: dict | None = None, max_waiting: int = MAX_WAITING) -> DataFrame:
     """Take in the booking and payment files that arrived since the last run and
     return the state of every booking."""
     ensure_utc(spark)
@@ -61,7 +63,8 @@ def track_payments(spark: SparkSession, bookings_path: str, payments_path: str,
         latest_per_payment(batch).write.mode("overwrite").parquet(batch_folder(stored, batch_id))
 
     await_all([append_batches(events, f"{output_root}/checkpoint", write_batch, trigger)])
-    return payment_state_of(spark.read.schema(EVENT).parquet(stored))
+    compact_batches(spark, stored, EVENT, latest_per_payment, max_waiting)
+    return payment_state_of(read_batches(spark, stored, EVENT))
 
 
 def booking_payment_state(spark: SparkSession, tables_dir: str,

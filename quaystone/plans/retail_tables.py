@@ -136,14 +136,6 @@ def read_appended_view(spark: SparkSession, view_path: str) -> DataFrame:
         *schemas.SALES_VIEW.names, (F.col("batch_id") + 1).cast("int").alias("load"))
 
 
-def view_differences(view: DataFrame, expected: DataFrame) -> DataFrame:
-    """Rows that ``view`` holds more (``surplus`` above 0) or less often than
-    ``expected``; none if both are equal.  One aggregation compares them."""
-    names = expected.columns
-    both = view.select(*names, F.lit(1).alias("_n")).unionByName(expected.select("*", F.lit(-1).alias("_n")))
-    return both.groupBy(*names).agg(F.sum("_n").alias("surplus")).where("surplus != 0")
-
-
 def _dimension_fingerprint(*dims: DataFrame) -> str:
     """Identity of the dimension data: plan and exact input files."""
     parts = [f"{d.semanticHash()}:{','.join(sorted(d.inputFiles()))}" for d in dims]

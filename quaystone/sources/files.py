@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaystone.functions.time import TEXT_TIME
+from quaystone.operators.joins import broadcast_if_small
+from quaystone.session import ensure_checkpoint_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -80,34 +82,42 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
-def text_file_lines(files: DataFrame) -> DataFrame:
-    """Whole-file rows ``(path, value)`` -> ``file_name, line_no, line``.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(path, block_start, line)`` as read -> ``file_name, line_no, line``.
 
-    Line numbers are 1-based positions within each file; a final newline
-    does not add an empty line.
+    Line numbers are 1-based positions within each file.  A large file is read in
+    splits by several tasks; a line's number is its place in its split plus the lines
+    in earlier splits of the file.  The lines are checkpointed once, so that both
+    come from the same splits.  A final newline does not add an empty line, and an
+    empty file has no lines.
     """
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    return files.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-                        F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    ensure_checkpoint_dir(lines.sparkSession)
+    tagged = lines.withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per split; a file has one for every 128 MB or so.
+    splits = (tagged.groupBy("path", "block_start").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    return tagged.join(broadcast_if_small(splits), ["path", "block_start"]).select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        (F.col("_at") - F.col("_first") + F.col("_before") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Newline-delimited text files -> ``file_name, line_no, line``.
+def _with_origin(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line"))
 
-    Each file is one row, so files are the unit of parallelism; the files
-    of one arrival batch are read by parallel tasks.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), "value")
-    return text_file_lines(files)
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Newline-delimited text files -> ``file_name, line_no, line``, large files
+    read by several tasks."""
+    return number_lines(_with_origin(spark.read.text(path, lineSep="\n")))
 
 
 def stream_text_lines(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving text files in a folder as a stream of numbered lines."""
-    reader = spark.readStream
+    """Arriving text files in a folder as a stream of ``path, block_start, line``;
+    ``number_lines`` numbers the lines of each micro-batch, which holds whole files."""
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    return text_file_lines(files)
+    return _with_origin(reader.text(path))

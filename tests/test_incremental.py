@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from quaystone import schemas
 from quaystone.plans import clinical, payment_state, product_history, retail_streams, retail_tables
+from quaystone.operators.quality import row_differences
+from quaystone.sinks import compaction
 from quaystone.sinks.tables import replace_table
 
 
@@ -69,11 +71,31 @@ def test_landing_again_adds_nothing(spark, odd, scratch_dir):
     assert first == again == named > 0
 
 
-def test_view_differences(spark):
+def test_row_differences(spark):
     one = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "s string, n int")
     two = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "s string, n int")
-    assert retail_tables.view_differences(one, one).count() == 0
-    assert _rows(retail_tables.view_differences(one, two)) == [("a", 1, 1), ("b", 3, -1)]
+    assert row_differences(one, one).count() == 0
+    assert _rows(row_differences(one, two)) == [("a", 1, 1), ("b", 3, -1)]
+    many = spark.range(20_000).selectExpr("id", "cast(id % 7 as string) AS s", "cast(id as double) AS d")
+    changed = many.where("id != 77").union(many.where("id IN (5, 9000)")).withColumn(
+        "s", F.when(F.col("id") == 123, None).otherwise(F.col("s")))
+    assert row_differences(many, many.orderBy(F.col("id").desc())).count() == 0
+    assert sorted((r.id, r.surplus) for r in row_differences(many, changed, buckets=64).collect()) == [
+        (5, -1), (77, 1), (123, -1), (123, 1), (9000, -1)]
+
+
+def test_state_reads_few_files_after_many_runs(spark, scratch_dir):
+    # Bookings and payments made up for the test; each run brings one payment.
+    spark.createDataFrame([("B1",), ("B2",)], "booking_id string").write.parquet(f"{scratch_dir}/bookings")
+    for n in range(1, 8):
+        row = (f"P{n % 5}", f"B{n % 2 + 1}", f"2024-01-01 00:00:0{n}", "card", "failed")
+        spark.createDataFrame([row], schemas.PAYMENT_RECORD).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/payments")
+        state = payment_state.track_payments(spark, f"{scratch_dir}/bookings", f"{scratch_dir}/payments",
+                                             f"{scratch_dir}/state", max_waiting=2)
+    assert _rows(state.select("booking_id", "attempts", "last_payment_id")) == [("B1", 3, "P1"), ("B2", 4, "P2")]
+    merged, waiting = compaction._parts(spark, f"{scratch_dir}/state/payments", payment_state.EVENT)
+    assert merged.count() == 9 - waiting.count() and waiting.select("batch_id").distinct().count() <= 2
 
 
 def test_replacing_a_table_declares_its_new_types(spark, scratch_dir):

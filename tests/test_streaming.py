@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quaystone import schemas
 from quaystone.plans import retail_streams
-from quaystone.sinks.streams import append_files
+from quaystone.sinks.streams import append_batches, append_files
 from quaystone.streaming.landing import deduplicate_events, land_inventory, type_stock_moves
 from quaystone.streaming.matching import match_payments_batch, match_payments_stream
 from quaystone.streaming.runner import await_all, rows_dropped_by_watermark
@@ -161,7 +161,7 @@ def test_incremental_view_equals_full_refresh(spark, scratch_dir):
 
 
 def test_text_files_become_numbered_lines(spark, scratch_dir):
-    from quaystone.sources.files import read_text_lines, stream_text_lines
+    from quaystone.sources.files import number_lines, read_text_lines, stream_text_lines
     land = f"{scratch_dir}/landing"
     os.makedirs(land)
     with open(f"{land}/day1.json", "w") as f:
@@ -171,10 +171,28 @@ def test_text_files_become_numbered_lines(spark, scratch_dir):
     batch = sorted(tuple(r) for r in read_text_lines(spark, land).collect())
     assert batch == [("day1.json", 1, '{"a": 1}'), ("day1.json", 2, ""), ("day1.json", 3, '{"a": 3}'),
                      ("day2.json", 1, "only line")]
-    q = append_files(stream_text_lines(spark, land), f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
-    await_all([q])
-    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
-    assert streamed == batch
+    write = lambda batch, n: number_lines(batch).write.mode("overwrite").parquet(f"{scratch_dir}/out/batch_id={n}")
+    await_all([append_batches(stream_text_lines(spark, land), f"{scratch_dir}/ckpt", write)])
+    streamed = spark.read.parquet(f"{scratch_dir}/out").drop("batch_id").collect()
+    assert sorted(map(tuple, streamed)) == batch
+
+
+def test_large_file_keeps_its_line_numbers_over_several_tasks(spark, scratch_dir):
+    from quaystone.sources.files import read_text_lines
+    lines = {f"f{k}.txt": [f"{k} line {i} " + "x" * (i % 90) for i in range(1, n + 1)]
+             for k, n in ((1, 6000), (2, 3), (3, 900), (4, 0))}
+    os.makedirs(f"{scratch_dir}/big")
+    for name, body in lines.items():
+        with open(f"{scratch_dir}/big/{name}", "w") as f:
+            f.writelines(line + "\n" for line in body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(f"{scratch_dir}/big").rdd.getNumPartitions() > 10
+        found = read_text_lines(spark, f"{scratch_dir}/big").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, found)) == sorted(
+        (name, i, line) for name, body in lines.items() for i, line in enumerate(body, 1))
 
 
 def test_view_appends_then_rebuilds_after_dimension_reload(spark, scratch_dir):
