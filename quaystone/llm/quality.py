@@ -10,8 +10,10 @@ ordered list that people can read and Spark evaluates as a ``CASE`` expression.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ SYMBOLS = b"#*$%&|<>"
 # Labelled documents used for fitting, those with the smallest hashed ids.
 MAX_LABELLED = 50_000
 
+# Share of labels that may be wrong.
+LABEL_NOISE = 0.02
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks"]
 _CONTINUATION = bytes(range(0x80, 0xC0))  # every UTF-8 byte that does not begin a character
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
@@ -118,6 +123,14 @@ def _matches(rule: list[Test], columns: dict[str, np.ndarray], size: int) -> np.
     return hit
 
 
+def _by_chance(good: int, matched: int, noise: float) -> bool:
+    """Whether ``good`` of ``matched`` poor texts may just be labelled wrongly, if a
+    share ``noise`` of all labels is: a smaller number has a chance of less than 95 %."""
+    chance = lambda k: exp(lgamma(matched + 1) - lgamma(k + 1) - lgamma(matched - k + 1)
+                           + k * log(noise) + (matched - k) * log(1 - noise))
+    return sum(map(chance, range(good))) < 0.95
+
+
 def _grow(columns: dict[str, np.ndarray], poor: np.ndarray, cuts: int) -> list[Test]:
     """Add the test with the best information gain until no good text matches."""
     rule: list[Test] = []
@@ -151,17 +164,21 @@ def _worth(rule: list[Test], columns: dict[str, np.ndarray], poor: np.ndarray) -
     return (int((hit & poor).sum()) - good) / max(1, int(hit.sum()))
 
 
-def learn_rules(columns: dict[str, np.ndarray], poor: np.ndarray, precision: float = 0.995,
+def learn_rules(columns: dict[str, np.ndarray], poor: np.ndarray, noise: float = LABEL_NOISE,
                 max_rules: int = 12, cuts: int = 33, seed: int = 7) -> list[list[Test]]:
     """An ordered list of rules that match poor documents.
 
     Each rule is grown on two thirds of the remaining rows and cut back on the
-    other third; learning ends when a rule finds nothing new or is right there
-    less often than ``precision``.  Fewer than two classes give no rules.
+    other third.  A rule is left out when it matches more good texts there than a
+    share ``noise`` of wrong labels explains; learning then goes on without the rows
+    it matches.  It ends when a rule finds nothing new.  Fewer than two classes give
+    no rules.
     """
     rules: list[list[Test]] = []
     left = np.random.default_rng(seed).permutation(len(poor))
-    while len(rules) < max_rules and poor[left].any() and not poor[left].all():
+    for _ in range(2 * max_rules):
+        if len(rules) == max_rules or not poor[left].any() or poor[left].all():
+            break
         grow, prune = left[: 2 * len(left) // 3], left[2 * len(left) // 3:]
         part = lambda rows: {k: v[rows] for k, v in columns.items()}
         rule = _grow(part(grow), poor[grow], cuts)
@@ -169,9 +186,10 @@ def learn_rules(columns: dict[str, np.ndarray], poor: np.ndarray, precision: flo
         while len(rule) > 1 and _worth(rule[:-1], held, truth) >= _worth(rule, held, truth):
             rule = rule[:-1]
         hit = _matches(rule, held, len(prune))
-        if not rule or not hit.any() or truth[hit].mean() < precision:
+        if not rule or not hit.any():
             break
-        rules.append(rule)
+        if _by_chance(int((hit & ~truth).sum()), int(hit.sum()), noise):
+            rules.append(rule)
         left = left[~_matches(rule, part(left), len(left))]
     return rules
 
@@ -188,14 +206,20 @@ def verdict(rules: list[list[Test]]) -> Column:
 
 
 def fit(statistics: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> list[list[Test]]:
-    """Rules learned from at most ``max_labelled`` labelled documents;
-    ``labels`` has ``doc_id`` and ``quality`` (0 is poor)."""
+    """Rules learned from at most ``max_labelled`` labelled documents that pass the
+    fixed limits, as only these are left to judge; ``labels`` has ``doc_id`` and
+    ``quality`` (0 is poor).  Warns when labels tell of poor documents but no rule
+    finds them."""
     marked = labels.where("quality IS NOT NULL").select(
         F.col("doc_id").alias("_id"), (F.col("quality") == 0).alias("poor"))
-    rows = (statistics.join(marked, F.col("doc_id") == F.col("_id"))
+    rows = (statistics.where(~base_failed()).join(marked, F.col("doc_id") == F.col("_id"))
             .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled)
             .select("poor", *[c.alias(n) for n, c in shares().items()]).toPandas())
-    return learn_rules({n: rows[n].to_numpy(float) for n in shares()}, rows["poor"].to_numpy(bool))
+    poor = rows["poor"].to_numpy(bool)
+    rules = learn_rules({n: rows[n].to_numpy(float) for n in shares()}, poor)
+    if poor.any() and not rules:
+        warnings.warn(f"no quality rule found for {poor.sum()} poor documents; the fixed limits alone decide")
+    return rules
 
 
 def judge(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
