@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from quaystone import schemas
-from quaystone.plans import clinical, payment_state, product_history, retail_streams, retail_tables
+from quaystone.plans import clinical, payment_state, product_history, retail_streams
 from quaystone.operators.quality import row_differences
 from quaystone.sinks import compaction
 from quaystone.sinks.tables import replace_table
