@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from quaystone.functions.time import time_literal
 from quaystone.operators.joins import broadcast_if_small
 from quaystone.operators.ranking import global_row_number
+from quaystone.session import ensure_checkpoint_dir
 
 
 def _quoted(name: str) -> Column:
@@ -191,6 +192,39 @@ def column_values(df: DataFrame, column: str, max_records: int | None = None,
     return ranked
 
 
+# Counters that `top_values` keeps per task.
+VALUE_BUCKETS = 1 << 16
+
+
+def top_values(df: DataFrame, column: str, k: int, buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """The ``k`` most frequent values of a column with very many, as ``value, n,
+    rank`` in the order of ``column_values``.  Counts are exact; NULL is a value.
+
+    Rows are first counted by a hash of their value, in a bounded number of buckets.
+    The values of the fullest buckets give a count that the last of the top ``k``
+    reaches at least, and a value that reaches it lies in a bucket that does so too.
+    Only values of such buckets are then counted one by one, so the many rare ones
+    are not shuffled.  Without frequent values every bucket qualifies and all values
+    are counted.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.select(_quoted(column).alias("value")).withColumn(
+        "_bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
+    sizes = values.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).checkpoint()
+
+    def counted(chosen: DataFrame) -> DataFrame:
+        # At most `buckets` numbers are sent to each task.
+        return (values.join(F.broadcast(chosen.select("_bucket")), "_bucket", "left_semi")
+                .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+
+    fullest = counted(sizes.orderBy(F.col("_size").desc(), "_bucket").limit(k))
+    last = fullest.orderBy(F.col("n").desc()).limit(k).agg(F.count("n").alias("found"), F.min("n").alias("n")).first()
+    least = last.n if last.found == k else 0
+    order = [F.col("n").desc(), F.col("value").asc_nulls_last()]
+    return (counted(sizes.where(F.col("_size") >= least)).orderBy(*order).limit(k)
+            .select("value", "n", F.row_number().over(Window.orderBy(*order)).alias("rank")))
+
+
 def scalar_or_default(query: DataFrame, default, column: str | None = None) -> DataFrame:
     """One row, one column ``value``: the first cell of ``query``, or
     ``default`` when it has no rows.  An ordered query is cut with a
