@@ -4,7 +4,9 @@ Each document is cut into pieces of at most one sequence.  How many pieces of
 each length there are is a table of bounded size, and that table alone decides
 the packing: starting from the longest pieces, single lengths, pairs and
 triples whose sum exactly fills the gap are looked up and used as often as
-there are pieces for them.  What has no exact complement is placed by best fit.
+there are pieces for them.  What remains is placed by best fit.  Exact fills can
+use up the short pieces that would have closed its gaps, so as many of them are
+kept as the whole packing gains from.
 The plan says which combination of lengths is used how often; each piece finds
 its place in it by its length and its number among the pieces of that length.
 """
@@ -27,6 +29,9 @@ from quaystone.llm.tokens import default_path, tokenizer_cache
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
+# Shares of the exact fills that are tried for a plan.
+STEPS = 16
+
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long")
 
 
@@ -85,8 +90,8 @@ def exact_fill(left: np.ndarray, gap: int) -> tuple[int, ...] | None:
 
 
 def _best_fit(left: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations for pieces without an exact complement: longest first, each
-    into the fullest sequence that still has room."""
+    """Combinations for the pieces in ``left``: longest first, each into the fullest
+    sequence that still has room."""
     room: dict[int, Counter] = defaultdict(Counter)  # combinations by the room left in them
     for length in range(size, 0, -1):
         count = int(left[length])
@@ -106,27 +111,50 @@ def _best_fit(left: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
     return [item for same in room.values() for item in same.items()]
 
 
-def plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of lengths with the number of sequences for each; together
-    they use every piece counted in ``counts`` once."""
-    left = np.zeros(size + 1, np.int64)
-    for length, count in counts.items():
-        left[length] = count
-    used, rest = [], np.zeros_like(left)
+def _exact(left: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
+    """Combinations that fill a sequence exactly, longest pieces first; takes their
+    pieces out of ``left``."""
+    used = []
     for length in range(size, 0, -1):
         while left[length]:
             left[length] -= 1
             found = exact_fill(left, size - length)
             left[length] += 1
             if found is None:
-                rest[length], left[length] = left[length], 0
                 break
             need = Counter((length, *found))
             times = min(int(left[x]) // n for x, n in need.items())
             for x, n in need.items():
                 left[x] -= n * times
             used.append(((length, *found), times))
-    return used + _best_fit(rest, size)
+    return used
+
+
+def plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
+    """Combinations of lengths with the number of sequences for each; together
+    they use every piece counted in ``counts`` once.
+
+    Exact fills of few and long pieces come first, since others can do without
+    those.  The last ones are given up for best fit, step by step, and the plan
+    with the fewest sequences is taken; of equal ones that with most exact fills.
+    Giving up all of them is plain best fit, so no plan is worse than that.
+    """
+    left = np.zeros(size + 1, np.int64)
+    for length, count in counts.items():
+        left[length] = count
+    exact = sorted(_exact(left, size), key=lambda e: (len(e[0]), -min(e[0])))
+    best, fewest = [], None
+    for step in range(STEPS, -1, -1):
+        kept = len(exact) * step // STEPS
+        for lengths, times in exact[kept:]:
+            for length in lengths:
+                left[length] += times
+        exact = exact[:kept]
+        made = exact + _best_fit(left, size)
+        sequences = sum(times for _, times in made)
+        if fewest is None or sequences < fewest:
+            best, fewest = made, sequences
+    return best
 
 
 def places(combinations: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int]]:

@@ -81,6 +81,29 @@ def test_plan_uses_all_pieces_well(seed):
     assert sum(t for _, t in made) <= least * 1.05 + 1
 
 
+def plain_best_fit(counts, size):
+    """How many sequences best fit needs, placing the longest pieces first."""
+    room = [0] * (size + 1)
+    for length in sorted(counts, reverse=True):
+        for _ in range(counts[length]):
+            gap = next((g for g in range(length, size) if room[g]), size)
+            if gap < size:
+                room[gap] -= 1
+            room[gap - length] += 1
+    return sum(room)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "sf0.1"])
+def test_plan_needs_no_more_than_best_fit(spark, tables):
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], tables, "documents.parquet"))
+    pieces = packing.token_pieces(documents, default_path("byte_bpe_50k.json"))
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    made = packing.plan(counts)
+    assert sum(times for _, times in made) <= plain_best_fit(counts, 1024)
+    exact = sum(len(lengths) * times for lengths, times in made if sum(lengths) == 1024)
+    assert exact > sum(counts.values()) / 2
+
+
 def test_exact_fill_finds_triples():
     left = packing.np.zeros(101, packing.np.int64)
     left[[20, 30, 11]] = 1
