@@ -11,6 +11,7 @@ ordered list that people can read and Spark evaluates as a ``CASE`` expression.
 from __future__ import annotations
 
 import warnings
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp, lgamma, log
@@ -48,20 +49,23 @@ def text_counts(text: bytes | None) -> tuple[int, ...]:
     """
     text = text or b""
     words = text.split()
-    joined = b"".join(words)
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    repeated = 0
-    line, ends = b" ".join(words), np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = np.r_[0, ends[:-1] + 1].tolist() if words else []
-    windows = [line[a:b] for a, b in zip(starts, ends[WINDOW_WORDS - 1:].tolist())]
+    joined, line, size, repeated = b"".join(words), b" ".join(words), len(words), 0
+    ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64) - 1
+    # A very long text has millions of words, so only its windows are held as objects.
+    del words
+    starts = np.r_[0, ends + 1]
+    windows = [line[a:b] for a, b in zip(array("q", starts.tobytes()),
+                                         array("q", ends[WINDOW_WORDS - 1:].tobytes()))]
     if len(set(windows)) < len(windows):
         first: dict[bytes, int] = {}
-        covered = np.zeros(len(words), bool)
+        covered = np.zeros(size, bool)
         for i, window in enumerate(windows):
             if (j := first.setdefault(window, i)) != i:
                 covered[i:i + WINDOW_WORDS] = covered[j:j + WINDOW_WORDS] = True
         repeated = int(covered.sum())
-    return (len(words), len(joined.translate(None, _CONTINUATION)),
+    del windows
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    return (size, len(joined.translate(None, _CONTINUATION)),
             len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated,
             len(joined) - len(joined.translate(None, _UPPER)),
             len(joined) - len(joined.translate(None, _MARKS)))
@@ -73,7 +77,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Row numbers in ``row_col`` are carried along."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([text_counts(t) for t in batch.column(0).to_pylist()],
+            rows = np.array([text_counts(t.as_py()) for t in batch.column(0)],
                             np.int64).reshape(-1, len(COUNTS))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(c) for c in rows.T.copy())], names)
 
