@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from quaystone import schemas
 from quaystone.plans import retail_streams
 from quaystone.sinks.streams import append_batches, append_files
+from quaystone.sources.files import largest_file_rows, stream_files
 from quaystone.streaming.landing import deduplicate_events, land_inventory, type_stock_moves
+from quaystone.streaming.lateness import late_rows_per_batch
 from quaystone.streaming.matching import match_payments_batch, match_payments_stream
 from quaystone.streaming.runner import await_all, rows_dropped_by_watermark
 
@@ -47,6 +49,22 @@ def test_watermark_dedup_over_three_batches(spark, scratch_dir):
     assert rows_dropped_by_watermark(q) == 2
 
 
+def test_state_is_split_by_the_size_of_a_batch(spark, scratch_dir):
+    src, width = f"{scratch_dir}/in", spark.conf.get("spark.sql.shuffle.partitions")
+    for i in range(3):
+        (spark.range(i * 60_000, (i + 1) * 60_000, numPartitions=1)
+         .select(F.col("id").cast("string").alias("record_id"), F.timestamp_seconds("id").alias("event_time"))
+         .write.mode("append").parquet(src))
+    schema = "record_id string, event_time timestamp"
+    assert largest_file_rows(spark, src, schema) == 60_000
+    stream = stream_files(spark, src, schema, max_files_per_trigger=1)
+    got = late_rows_per_batch(spark, {"ids": (stream, "1 hour")}, f"{scratch_dir}/ckpt",
+                              batch_rows={"ids": largest_file_rows(spark, src, schema)})
+    assert [r.rows for r in got.collect()] == [60_000] * 3
+    assert sorted(p for p in os.listdir(f"{scratch_dir}/ckpt/ids/state/0") if p.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+
+
 def test_late_rows_are_counted_per_batch(spark, scratch_dir):
     src = f"{scratch_dir}/src"
     _write_batches(spark, src, [
