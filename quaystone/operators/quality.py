@@ -232,24 +232,26 @@ def sequence_gaps(df: DataFrame, column: str, group_by: Sequence[str] = (),
     ``hour``; times are then numbered by ``STEP_NUMBERS``.  NULLs are ignored, order
     and repeats change nothing, and a NULL group is a group of its own.
 
-    One aggregation finds the edges of each unbroken run of values: its first
-    value, and the place after its last.  Only edges are put in order, over as many
-    tasks as they need, even when one group holds most of them.
+    One aggregation marks the values present in one bit each, 64 neighbours a row, so
+    a feed with few gaps shrinks before it is shuffled.  These rows are put in order
+    over as many tasks as they need, even when one group holds most of them.
     """
     value = (STEP_NUMBERS[step](_q(column)) if step else _q(column)).cast("bigint")
     key = F.struct(F.lit(0).alias("_"), *[_q(c) for c in group_by])
-    marks = df.where(value.isNotNull()).select(key.alias("_key"), F.explode(F.array(
-        F.struct(value.alias("at"), F.lit(True).alias("held")),
-        F.struct(F.try_add(value, F.lit(1)).alias("at"), F.lit(False).alias("held")))).alias("m"))
-    edges = (marks.where("m.at IS NOT NULL").groupBy("_key", F.col("m.at").alias("at"))
-             .agg(F.bool_or("m.held").alias("first"), F.bool_and("m.held").alias("only_held"))
-             .where("first = only_held"))
-    ordered = running_min(edges, "_key", [F.col("at")], {"first_missing": "at"},
+    blocks = (df.select(key.alias("_key"), value.alias("_at")).where("_at IS NOT NULL")
+              .groupBy("_key", F.shiftright("_at", 6).alias("_block"))
+              .agg(F.expr("bit_or(shiftleft(1L, CAST(_at & 63 AS INT)))").alias("_held"),
+                   F.min("_at").alias("_first"), F.max("_at").alias("_last")))
+    ordered = running_min(blocks, "_key", [F.col("_block")], {"_before": "_last"},
                           include_current=False, largest=True)
-    return (ordered.where("first AND first_missing IS NOT NULL")
-            .select(*[F.col("_key")[c].alias(c) for c in group_by], "first_missing",
-                    (F.col("at") - 1).alias("last_missing"),
-                    (F.col("at") - F.col("first_missing")).alias("missing")))
+    held = F.filter(F.sequence("_first", "_last"), lambda at: F.getbit("_held", at.bitwiseAND(F.lit(63)).cast("int")) == 1)
+    steps = F.zip_with(F.concat(F.array("_before"), held), held,
+                       lambda last, at: F.struct(last.alias("last"), at.alias("next")))
+    return (ordered.where("_first - _before > 1 OR bit_count(_held) <= _last - _first")
+            .select("_key", F.explode(F.filter(steps, lambda s: s["next"] - s["last"] > 1)).alias("_gap"))
+            .select(*[F.col("_key")[c].alias(c) for c in group_by],
+                    (F.col("_gap.last") + 1).alias("first_missing"), (F.col("_gap.next") - 1).alias("last_missing"),
+                    (F.col("_gap.next") - F.col("_gap.last") - 1).alias("missing")))
 
 
 def check_sequential_integers(values: DataFrame, column: str, interval: int = 1) -> DataFrame:

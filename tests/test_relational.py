@@ -215,3 +215,28 @@ def test_sequence_gaps_by_group_and_time_step(spark):
     month = 2023 * 12 + 11
     assert [tuple(r) for r in Q.sequence_gaps(times, "t", ["store"], "month").collect()] == [("s", month + 1, month + 2, 2)]
     assert sorted(r.missing for r in Q.sequence_gaps(times, "t", ["store"], "hour").collect()) == [2, 2182]
+
+
+def test_sequence_gaps_shuffles_a_row_per_64_neighbours(spark, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(Q, "running_min", lambda df, *a, f=Q.running_min, **b: ordered.append(df) or f(df, *a, **b))
+    df = spark.range(0, 64_000, numPartitions=4).where("id NOT IN (63, 64, 5000)")
+    assert sorted(map(tuple, Q.sequence_gaps(df, "id").collect())) == [(63, 64, 2), (5000, 5000, 1)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = ordered[0].select("*")._jdf
+        plan.collectToPython()
+        node = plan.queryExecution().executedPlan()
+        while "shuffleRecordsWritten" not in str(node.metrics().keySet()):
+            node = node.children().head()
+        assert 0 < node.metrics().apply("shuffleRecordsWritten").value() <= 1_004
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_sequence_gaps_at_the_ends_of_the_number_range(spark):
+    top, low = 2**63 - 1, -2**63
+    df = spark.createDataFrame([("a", top), ("a", top - 2), ("b", low), ("b", low + 70), ("c", -1), ("c", 1)],
+                               "g string, n bigint")
+    assert sorted(map(tuple, Q.sequence_gaps(df, "n", ["g"]).collect())) == [
+        ("a", top - 1, top - 1, 1), ("b", low + 1, low + 69, 69), ("c", 0, 0, 1)]
