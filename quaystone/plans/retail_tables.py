@@ -111,14 +111,18 @@ def append_new_sales(spark: SparkSession, records_path: str, products: DataFrame
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         month = F.coalesce(F.date_format(parse_time("timestamp"), "yyyy-MM"), F.lit("none"))
-        new = batch.where(F.col("transaction_id").isNotNull()).distinct().withColumn("sale_month", month)
-        if batch_id > 0:
+        new = batch.where(F.col("transaction_id").isNotNull()).select(*names)
+        if batch_id == 0:
+            new = new.distinct()
+        else:
             # One short text per calendar month.
-            months = [r[0] for r in new.select("sale_month").distinct().collect()]
+            months = [r[0] for r in new.select(month.alias("sale_month")).distinct().collect()]
             known = spark.read.schema(stored_schema).parquet(stored).where(
-                (F.col("batch_id") < batch_id) & F.col("sale_month").isin(months)).alias("known")
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in [*names, "sale_month"]]
-            new = new.alias("new").join(known, same, "left_anti")
+                (F.col("batch_id") < batch_id) & F.col("sale_month").isin(months))
+            # One pass finds both repeats within the batch and records stored before.
+            new = (new.withColumn("_new", F.lit(True)).union(known.select(*names, F.lit(False)))
+                   .groupBy(*names).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new"))
+        new = new.withColumn("sale_month", month)
         new.write.mode("overwrite").partitionBy("sale_month").parquet(batch_folder(stored, batch_id))
         added = spark.read.schema(schemas.SALE_RECORD).parquet(batch_folder(stored, batch_id))
         star_join(typed_sales(added.select(*names)), products, stores).write.mode("overwrite").parquet(

@@ -20,6 +20,17 @@ def test_parse_time_strict(spark):
     assert got == [dt.datetime(2023, 1, 2, 3, 4, 5), None, None, None, None, None]
 
 
+def test_parse_time_reads_what_the_pattern_reads(spark):
+    texts = ["2024-02-29 23:59:59", "1900-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60",
+             "0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 01:02:03", "+12023-01-01 00:00:00",
+             " 2024-01-01 00:00:00", "2024-01-01 00:00:00\n", "2024-01-01 00:00:0 ", "2024-1-1 0:0:0",
+             "2024-01-01T00:00:00", "2024-01-01", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    by_pattern = F.try_to_timestamp("v", F.lit("yyyy-MM-dd HH:mm:ss"))
+    assert df.where(~Q.parse_time("v").eqNullSafe(by_pattern)).count() == 0
+    assert df.where(Q.parse_time("v").isNotNull()).count() >= 3
+
+
 def test_diagnosis_dates(spark):
     got = one_col(spark, ["2023-02-03", "2023/02/03", "2023-02-03T00:00:00", "soon",
                           "31/02/2023", ""], "string", Q.parse_date_any)
