@@ -3,10 +3,11 @@
 Merging pairs by rank until none is left decides the tokens of a word only at
 its end.  The transducer reads a word once from left to right instead.  After
 each byte, exactly one token can end there: the one that fits the token before
-it.  Only places from which a longer token may still begin matter for what
-follows, so tokens before all of those are final and are emitted.  What remains
-is short and is the transducer's state.  States and transitions are worked out
-when a text first needs them and kept.
+it.  The transducer puts out that token for each byte, and those that make up
+the word are then picked from its end to its start.  What follows depends only
+on the places from which a longer token may still grow, so that is all a state
+holds, and different words soon share their states.  States and transitions are
+worked out when a text first needs them and kept.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,33 +49,29 @@ def merge(text: bytes, ranks: dict[bytes, int], below: int | None = None) -> lis
     return parts
 
 
-class State:
-    """What was read since the last emitted token.
+class Transducer(dict):
+    """Turns the bytes of one word into token ids.
 
-    ``open`` has the places in ``pending`` from which a token may still grow, each
-    with the tokens that lead there from the start of ``pending``.
+    As a dictionary it maps a state plus the next byte to the next state.  States
+    are multiples of 256, and 0 is the start of a word.
     """
-    __slots__ = ("number", "before", "pending", "open")
-
-    def __init__(self, number: int, before: bytes, pending: bytes, places: list[tuple[int, tuple[bytes, ...]]]):
-        self.number, self.before, self.pending, self.open = number, before, pending, places
-
-
-class Transducer:
-    """Turns the bytes of one word into token ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.ranks = ranks
         self.prefixes = {token[:i] for token in ranks for i in range(len(token))}
         self.halves: dict[bytes, list[bytes]] = {}
         self.reset()
 
     def reset(self) -> None:
-        self.start = State(0, b"", b"", [(0, ())])
-        self.states: dict[tuple[bytes, bytes], State] = {}
+        self.clear()
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        # By state number and byte: the next state and the ids emitted on the way.
-        self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
+        # By state: the places from which a token may still grow, the first one
+        # first, each as the bytes since then and the token that ends there.
+        self.places: list[tuple[tuple[bytes, bytes], ...]] = [((b"", b""),)]
+        self.states = {self.places[0]: 0}
+        # By state: the id and the size of the token that ends with the last byte.
+        self.output = [(0, 0)]
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two tokens that the last merge of ``token`` joined."""
@@ -111,44 +107,36 @@ class Transducer:
             known = self.pairs[left, right] = self._stay_apart(left, right)
         return known
 
-    def _tokens(self, state: State, text: bytes) -> tuple[bytes, ...]:
-        """The tokens of ``text``, which is what the state holds and one more byte."""
-        for place, path in state.open:
-            token = text[place:]
-            if token in self.ranks and self._fits(path[-1] if path else state.before, token):
-                return *path, token
-        raise ValueError(f"no token ends after {text!r}")
-
-    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        text = state.pending + bytes((byte,))
-        whole = self._tokens(state, text)
-        places = [(i, p) for i, p in state.open if text[i:] in self.prefixes]
-        places.append((len(text), whole))
-        before, done = state.before, ()
-        if places[0][1]:
-            # Tokens that all open places share are final.
-            done = tuple(commonprefix([p for _, p in places]))
-            if done:
-                before, size = done[-1], sum(map(len, done))
-                text = text[size:]
-                places = [(i - size, p[len(done):]) for i, p in places]
-        following = self.states.get((before, text))
-        if following is None:
-            following = self.states[before, text] = State(len(self.states) + 1, before, text, places)
-        result = self.moves[state.number << 8 | byte] = following, tuple([self.ranks[t] for t in done])
-        return result
+    def __missing__(self, move: int) -> int:
+        byte = bytes((move & 255,))
+        grown = [(text + byte, before) for text, before in self.places[move >> 8]]
+        for token, before in grown:
+            if token in self.ranks and self._fits(before, token):
+                break
+        else:
+            raise ValueError(f"no token ends after {grown[0][0]!r}")
+        places = (*[place for place in grown if place[0] in self.prefixes], (b"", token))
+        state = self.states.get(places)
+        if state is None:
+            state = self.states[places] = len(self.places) << 8
+            self.places.append(places)
+            self.output.append((self.ranks[token], len(token)))
+        self[move] = state
+        return state
 
     def encode(self, word: bytes) -> list[int]:
-        if len(self.moves) > MAX_TRANSITIONS:
+        if len(self) > MAX_TRANSITIONS:
             self.reset()
-        state, ids, moves = self.start, [], self.moves
-        for byte in word[:-1]:
-            found = moves.get(state.number << 8 | byte)
-            state, done = found or self._step(state, byte)
-            if done:
-                ids += done
-        # The last byte needs no state of its own: nothing follows it.
-        ids += [self.ranks[t] for t in self._tokens(state, state.pending + word[-1:])] if word else ()
+        state, passed = 0, []
+        for byte in word:
+            state = self[state + byte]
+            passed.append(state)
+        ids, end, output = [], len(word), self.output
+        while end:
+            token, size = output[passed[end - 1] >> 8]
+            ids.append(token)
+            end -= size
+        ids.reverse()
         return ids
 
 

@@ -146,6 +146,17 @@ def test_transducer_gives_the_tokens_of_merging(name):
         assert transducer.encode(word) == [ranks[t] for t in byte_bpe.merge(word, ranks)]
 
 
+def test_words_share_the_states_of_others():
+    transducer, rng = byte_bpe.Transducer(byte_bpe.read_ranks(default_path("byte_bpe_50k.tiktoken"))), random.Random(5)
+    words = ["".join(rng.choices(["the", "ing", "er", "on", "st", "ble", "an"], k=8)).encode() for _ in range(4000)]
+    for word in words[:3000]:
+        transducer.encode(word)
+    known = len(transducer)
+    for word in words[3000:]:
+        transducer.encode(word)
+    assert len(transducer) - known < 500  # of 19,466 bytes read
+
+
 def test_byte_encoding_equals_the_library(docs):
     path = default_path("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=WORD_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path),
